@@ -43,7 +43,7 @@ def month_start(c) -> Column:
     """
     s = _col(c)
     return F.when(s.rlike(r"^[A-Z][a-z]{2}-[0-9]{4}$"),
-                  F.try_to_date(s, F.lit("MMM-yyyy")))
+                  F.try_to_date(s, "MMM-yyyy"))
 
 
 def date_range(lo, hi) -> Column:
