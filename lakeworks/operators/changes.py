@@ -127,9 +127,9 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], version: i
     A source that fits ``broadcast_rows`` is broadcast, so the target is scanned without a
     shuffle; otherwise both sides are shuffled on the keys into one full outer join.
     """
-    if check_conflicts:
-        check_source_conflicts(source.select(*[c for c in source.columns]), keys)
     src = _prepared_source(target, source, keys, update_cols, insert_cols)
+    if check_conflicts:
+        check_source_conflicts(src, keys)
     cols = target.columns
     upd = list(update_cols) if update_cols is not None else cols
     ins = list(insert_cols) if insert_cols is not None else cols
