@@ -20,6 +20,16 @@ from pyspark.sql import functions as F
 
 Rules = Mapping[str, "Column | str"]
 
+FAILURE_PREFIX = "expectation failed: "
+
+
+class ExpectationFailed(RuntimeError):
+    """An update broke a rule whose action is to fail; its output keeps the previous contents."""
+
+    def __init__(self, rule: str):
+        super().__init__(f"{FAILURE_PREFIX}{rule}")
+        self.rule = rule
+
 
 def _pred(rule) -> Column:
     return F.expr(rule) if isinstance(rule, str) else rule
@@ -95,5 +105,5 @@ def fail_on_violation(df: DataFrame, rules: Rules) -> DataFrame:
     check = F.lit(True)
     for name, rule in reversed(list(rules.items())):
         check = F.when(passes(rule), check).otherwise(
-            F.raise_error(F.lit(f"expectation failed: {name}")).cast("boolean"))
+            F.raise_error(F.lit(f"{FAILURE_PREFIX}{name}")).cast("boolean"))
     return df.where(check)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.operators import changes as ch
+from lakeworks.session import path_exists
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -57,11 +58,10 @@ class VersionedTable:
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path).orderBy("version")
 
     def latest_version(self) -> int:
-        try:
-            row = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path) \
-                .agg(F.max("version")).first()
-        except Exception:
+        if not path_exists(self.spark, self.history_path):
             return -1
+        row = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_path) \
+            .agg(F.max("version")).first()
         return -1 if row[0] is None else int(row[0])
 
     def as_of(self, version: int | None = None) -> DataFrame:

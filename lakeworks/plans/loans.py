@@ -215,8 +215,26 @@ def state_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loan_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole walk-through; after each step the job prints the total count per state."""
+    """The whole walk-through: create, delete, update, merge, read version 1, restore it."""
     table = state_counts_table(spark, tables_dir, upto=3)
     table.as_of(1)
     table.restore(1)
     return table.current()
+
+
+def loans_reporting_job(spark: SparkSession, tables_dir: str, after: str = "2016-12-01",
+                        database: str | None = None) -> DataFrame:
+    """Append loans to bronze; rebuild the cleaned silver table partitioned by issue month with
+    each month's files ordered by state; store column statistics; run the state and
+    application-type report, which reads only the months after the cut-off."""
+    db = database or run_database(spark, new_run_dir(spark, "loans-reporting"), "loans")
+    bronze, silver = f"{db}.delta_bronze", f"{db}.loans_silver_partitioned"
+    save_table(loans_frame(spark, tables_dir), bronze, "append")
+    cleaned = clean_loans(spark.table(bronze))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clustered = cleaned.repartitionByRange(n, "loan_issue_date", "addr_state") \
+        .sortWithinPartitions("loan_issue_date", "addr_state")
+    save_table(clustered, silver, "overwrite", partition_by=["loan_issue_date"], replace_schema=True)
+    spark.sql(f"ANALYZE TABLE {silver} COMPUTE STATISTICS FOR COLUMNS "
+              + ", ".join(PROFILED_COLUMNS))
+    return loan_report(spark.table(silver), after, "application_type")

@@ -408,3 +408,65 @@ def first_n_order_keys(spark: SparkSession, tables_dir: str, n: int = 1000) -> D
     li = load(spark, tables_dir, "lineitem")
     return li.where(F.col("l_orderkey").isNotNull()).select("l_orderkey") \
         .orderBy("l_orderkey").limit(n)
+
+
+# --------------------------------------------------------------------------------------------
+# Jobs that write tables
+# --------------------------------------------------------------------------------------------
+def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    from lakeworks.session import new_run_dir
+    path = f"{new_run_dir(spark, name)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def part_dim_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write table ``part_dim`` (every staged part) and record the ``valid_partkey`` counts."""
+    rows, _ = part_dim(load(spark, tables_dir, "part_stg"))
+    return _write_and_read(spark, rows, "part_dim")
+
+
+def customer_dim_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _write_and_read(spark, customer_dim_frame(spark, tables_dir), "customer_nation_region_dim")
+
+
+def date_dim_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _write_and_read(spark, date_dim_frame(spark, tables_dir), "date_dim")
+
+
+def sales_by_brand_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _write_and_read(spark, sales_by_brand_frame(spark, tables_dir), "orders_brand_aggregated")
+
+
+def sales_by_manufacturer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _write_and_read(spark, sales_by_manufacturer_frame(spark, tables_dir),
+                           "orders_mfgr_aggregated")
+
+
+def source_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {n: load(spark, tables_dir, n) for n in SOURCE_DIMENSIONS + SOURCE_FACTS}
+
+
+def stage_source_tables(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Copy the seven source tables to ``<name>_stg`` in a staging database."""
+    from lakeworks.session import new_run_dir, run_database
+    db = database or run_database(spark, new_run_dir(spark, "staging"), "staging")
+    return stage_tables(spark, source_tables(spark, tables_dir), db)
+
+
+def retail_batch_job(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Nightly job: stage sources, write the order-line fact, then the region/segment report.
+
+    Steps run in dependency order and each writes a table; a failing step stops the job and leaves
+    the tables written so far.
+    """
+    from lakeworks.session import new_run_dir, run_database
+    db = database or run_database(spark, new_run_dir(spark, "retail-job"), "retail")
+    stage_tables(spark, source_tables(spark, tables_dir), db).collect()
+    fact = order_line_fact(spark.table(f"{db}.orders_stg"), spark.table(f"{db}.lineitem_stg"))
+    fact.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.orders_lineitem_fct")
+    report = sales_by_region_segment_from_fact(
+        spark.table(f"{db}.orders_lineitem_fct"), spark.table(f"{db}.customer_stg"),
+        spark.table(f"{db}.nation_stg"), spark.table(f"{db}.region_stg"))
+    report.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.orders_region_mktsegment")
+    return spark.table(f"{db}.orders_region_mktsegment")

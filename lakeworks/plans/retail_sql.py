@@ -113,3 +113,13 @@ SELECT o.o_orderkey AS ol_orderkey, o.o_custkey AS ol_custkey, o.o_orderstatus A
        l.l_shipmode AS ol_shipmode, l.l_comment AS ol_line_comment
 FROM landed_orders o JOIN landed_lines l ON o.o_orderkey = l.l_orderkey
 """
+
+STAGED_ROW_COUNTS_SQL = """
+SELECT 'region' AS source_table, 'region_stg' AS staged_table, count(*) AS row_count FROM region
+UNION ALL SELECT 'nation', 'nation_stg', count(*) FROM nation
+UNION ALL SELECT 'customer', 'customer_stg', count(*) FROM customer
+UNION ALL SELECT 'supplier', 'supplier_stg', count(*) FROM supplier
+UNION ALL SELECT 'part', 'part_stg', count(*) FROM part
+UNION ALL SELECT 'orders', 'orders_stg', count(*) FROM orders
+UNION ALL SELECT 'lineitem', 'lineitem_stg', count(*) FROM lineitem
+"""

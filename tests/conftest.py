@@ -53,6 +53,19 @@ def odd() -> str:
     return path
 
 
+def _plain(v):
+    import datetime as dt
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, dict):
+        return tuple(_plain(x) for x in v.values())
+    if isinstance(v, tuple) and hasattr(v, "__fields__"):
+        return tuple(_plain(x) for x in v)
+    return v
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
@@ -82,6 +95,8 @@ def _key(row):
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Multiset equality of rows, with a relative tolerance on floating-point values."""
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
+    actual = [tuple(_plain(v) for v in r) for r in actual]
+    expected = [tuple(_plain(v) for v in r) for r in expected]
     a = sorted(actual, key=_key)
     e = sorted(expected, key=_key)
     for ra, re_ in zip(a, e):
