@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, spark_rows
+from rowcompare import assert_same_rows, spark_rows
 from lakeworks.operators import changes as ch
 from lakeworks.operators.versions import VersionedTable
 from lakeworks.session import new_run_dir

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, assert_same_rows, spark_rows
+from rowcompare import assert_matches_sql, assert_same_rows, spark_rows
 from lakeworks.functions.dates import month_start
 from lakeworks.plans import loans, loans_sql
 

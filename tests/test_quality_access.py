@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, assert_same_rows, spark_rows
+from rowcompare import assert_matches_sql, assert_same_rows, spark_rows
 from lakeworks.operators import governance as gov
 from lakeworks.operators import quality as q
 from lakeworks.plans import access, access_sql

@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, spark_rows
+from rowcompare import assert_same_rows, spark_rows
 from lakeworks.plans import payments, retail
 from lakeworks.session import new_run_dir
 from lakeworks.sinks.files import export_csv, export_daily_json
