@@ -23,7 +23,7 @@ PREIMAGE, POSTIMAGE = "update_preimage", "update_postimage"
 
 # Sources up to this many rows are broadcast to the target's tasks, so a large target is scanned
 # in place and never shuffled; larger sources use a shuffled full outer join.
-BROADCAST_SOURCE_ROWS = 2_000_000
+BROADCAST_SOURCE_ROWS = 200_000
 
 
 class MergeConflict(ValueError):

@@ -59,16 +59,26 @@ def cluster(df: DataFrame, cols: Sequence[str], dst: str, files: int | None = No
         raise ValueError("clustering must write to a new location")
     spark = df.sparkSession
     n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if len(cols) == 1:
-        out = df.repartitionByRange(n, F.col(cols[0]).asc_nulls_first()) \
-            .sortWithinPartitions(F.col(cols[0]).asc_nulls_first())
-    else:
-        z = zorder_value(df, cols)
-        out = df.withColumn("__z", z).repartitionByRange(n, "__z").sortWithinPartitions("__z") \
-            .drop("__z")
+    out = clustered(df, cols, n)
     out.write.mode("errorifexists").parquet(dst)
 
 
+def clustered(df: DataFrame, cols: Sequence[str], partitions: int) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``cols`` (one column) or their Z-order value.
+
+    A hash of the whole row breaks ties in the range key, so a value that holds a large share of
+    the rows is spread over several partitions (files) instead of landing in one task; each file
+    still covers a narrow range. The hash is deterministic, so a retried task gets the same rows.
+    """
+    tie = F.xxhash64(*[F.col(c) for c in df.columns])
+    if len(cols) == 1:
+        key = F.col(cols[0]).asc_nulls_first()
+        return df.repartitionByRange(partitions, key, tie).sortWithinPartitions(key)
+    z = zorder_value(df, cols)
+    return df.withColumn("__z", z).repartitionByRange(partitions, "__z", tie) \
+        .sortWithinPartitions("__z").drop("__z")
+
+
 def layout_report(spark: SparkSession, path: str, col: str,
                   partition_col: str | None = None) -> DataFrame:
     """Per data file: path, size in bytes, rows, and smallest and largest non-NULL ``col``.

@@ -232,9 +232,10 @@ def loans_reporting_job(spark: SparkSession, tables_dir: str, after: str = "2016
     save_table(loans_frame(spark, tables_dir), bronze, "append")
     cleaned = clean_loans(spark.table(bronze))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = cleaned.repartitionByRange(n, "loan_issue_date", "addr_state") \
+    tie = F.xxhash64(*[F.col(c) for c in cleaned.columns])
+    ordered = cleaned.repartitionByRange(n, "loan_issue_date", "addr_state", tie) \
         .sortWithinPartitions("loan_issue_date", "addr_state")
-    save_table(clustered, silver, "overwrite", partition_by=["loan_issue_date"], replace_schema=True)
+    save_table(ordered, silver, "overwrite", partition_by=["loan_issue_date"], replace_schema=True)
     spark.sql(f"ANALYZE TABLE {silver} COMPUTE STATISTICS FOR COLUMNS "
               + ", ".join(PROFILED_COLUMNS))
     return loan_report(spark.table(silver), after, "application_type")

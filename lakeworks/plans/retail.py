@@ -6,8 +6,12 @@ types orders and lines landed as daily JSON files, joins them into a 24-column f
 also usable on streams) and aggregates it per brand and per manufacturer.
 
 Scale notes. Line items are the largest table, so the region report first reduces lines to one
-row per order (partial aggregation happens before any shuffle), then joins orders 1:1. Nation and
-region are broadcast only after checking that they are small. The brand and manufacturer reports
+row per order (partial aggregation happens before any shuffle), then joins orders 1:1; since
+order keys are unique, that leaves one row per order and the order count needs no distinct
+aggregation. Joins carry no broadcast hints: Spark broadcasts a side only when its plan statistics
+put it under ``spark.sql.autoBroadcastJoinThreshold`` (nation and region always are), adaptive
+execution re-checks the real sizes at runtime, and every other join is a sort-merge join on the
+key, with skewed partitions split by adaptive execution. The brand and manufacturer reports
 aggregate the fact per day and part key before the part lookup, so a part key that carries a large
 share of lines collapses to one row per day before it reaches a shuffle.
 """
@@ -25,9 +29,6 @@ from lakeworks.functions.prices import gross_price, gross_price_direct, net_pric
 from lakeworks.operators.quality import drop_violations, expect
 from lakeworks.session import load
 
-# Dimension tables broadcast to joins only when they have at most this many rows.
-SMALL_DIMENSION_ROWS = 100_000
-
 # The seven source tables that the nightly job stages, dimensions first.
 SOURCE_DIMENSIONS = ("region", "nation", "customer", "supplier", "part")
 SOURCE_FACTS = ("orders", "lineitem")
@@ -49,12 +50,6 @@ LINE_HINTS = ("l_orderkey BIGINT, l_partkey BIGINT, l_suppkey BIGINT, l_linenumb
               "l_receiptdate DATE, l_shipinstruct STRING, l_shipmode STRING, l_comment STRING")
 
 
-def small_broadcast(df: DataFrame, max_rows: int = SMALL_DIMENSION_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle."""
-    fits = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if fits else df
-
-
 def apply_hints(df: DataFrame, hints: str) -> DataFrame:
     """Cast the columns named in a DDL hint string to their hinted types; keep column order."""
     from pyspark.sql.types import StructType
@@ -148,10 +143,9 @@ def _region_segment_from_orders(per_order: DataFrame, customer: DataFrame, natio
                                 region: DataFrame) -> DataFrame:
     c = customer.select(F.col("c_custkey").cast("long").alias("c_custkey"),
                         F.col("c_nationkey").cast("long").alias("c_nationkey"), "c_mktsegment")
-    n = small_broadcast(nation.select(F.col("n_nationkey").cast("long").alias("n_nationkey"),
-                                      "n_name", F.col("n_regionkey").cast("long").alias("n_regionkey")))
-    r = small_broadcast(region.select(F.col("r_regionkey").cast("long").alias("r_regionkey"),
-                                      "r_name"))
+    n = nation.select(F.col("n_nationkey").cast("long").alias("n_nationkey"), "n_name",
+                      F.col("n_regionkey").cast("long").alias("n_regionkey"))
+    r = region.select(F.col("r_regionkey").cast("long").alias("r_regionkey"), "r_name")
     j = (per_order.join(c, per_order["o_custkey"] == c["c_custkey"], "left")
          .join(n, F.col("c_nationkey") == F.col("n_nationkey"), "left")
          .join(r, F.col("n_regionkey") == F.col("r_regionkey"), "left"))
@@ -162,7 +156,7 @@ def _region_segment_from_orders(per_order: DataFrame, customer: DataFrame, natio
         F.col("c_mktsegment").alias("mkt_segment"),
     ).agg(
         F.count_distinct("o_custkey").alias("no_customers"),
-        F.count_distinct("o_orderkey").alias("no_orders"),
+        F.count("o_orderkey").alias("no_orders"),
         F.sum("price_sum").alias("total_price"),
         (F.sum("price_sum") / F.sum("price_n")).alias("avg_price"),
         F.min("price_min").alias("min_price"),
@@ -186,7 +180,8 @@ def sales_by_region_segment(orders: DataFrame, lineitem: DataFrame, customer: Da
     market segment, over the order-line fact (orders without lines count as orders).
 
     Lines are first reduced to one row per order key; joining that to orders 1:1 gives the same
-    sums, extremes and line counts as grouping the full fact, with far less data shuffled.
+    sums, extremes and line counts as grouping the full fact, with far less data shuffled. Order
+    keys are unique in ``orders``, so counting the per-order rows counts distinct orders.
     """
     gross = gross_price_direct("l_extendedprice", "l_discount", "l_tax")
     per_key = lineitem.groupBy("l_orderkey").agg(*_line_measures(gross, F.col("l_quantity")))
@@ -225,8 +220,7 @@ def customer_dim(customer: DataFrame, nation: DataFrame, region: DataFrame) -> D
 
     A customer with a NULL or unknown nation keeps its row with NULL nation and region columns.
     """
-    n = small_broadcast(nation)
-    r = small_broadcast(region)
+    n, r = nation, region
     j = (customer.join(n, customer["c_nationkey"].cast("long") == n["n_nationkey"].cast("long"), "left")
          .join(r, n["n_regionkey"].cast("long") == r["r_regionkey"].cast("long"), "left"))
     return j.select(*customer.columns, *[n[c] for c in nation.columns],

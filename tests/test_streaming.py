@@ -89,7 +89,7 @@ def test_event_job_restarts_and_late_payments(spark):
             "eventdate", "addr_state", "total_funded", "total_payment", "total_payments")
         assert_same_rows(spark_rows(got), want)
     batch = payments.windowed_totals(payments.payments(payments.decode_events(raw)))
-    stream = spark.read.parquet(paths.table(events.GOLD_WINDOW))
+    stream = events.read_gold(spark, paths, events.GOLD_WINDOW)
     assert_same_rows(spark_rows(stream.select("event_window.start", "addr_state", "total_payment")),
                      spark_rows(batch.select("event_window.start", "addr_state", "total_payment")))
 
