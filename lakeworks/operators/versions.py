@@ -75,10 +75,13 @@ class VersionedTable:
         return self.as_of(None)
 
     def changes(self, start: int = 1, end: int | None = None) -> DataFrame:
-        """Change rows of versions ``start`` to ``end``, both included."""
-        df = self.spark.read.parquet(self.changes_path)
-        df = df.select(*[c for c in df.columns if c != ch.COMMIT_VERSION],
-                       F.col(ch.COMMIT_VERSION).cast("long").alias(ch.COMMIT_VERSION))
+        """Change rows of versions ``start`` to ``end``, both included.
+
+        The schema is given explicitly, so a table whose versions changed no rows yet reads as
+        an empty change table.
+        """
+        schema = self._change_schema(self.spark.read.parquet(self._state_path(0)))
+        df = self.spark.read.schema(schema).parquet(self.changes_path)
         return ch.changes_since(df, start, end)
 
     # -- commits -----------------------------------------------------------------------------

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -39,12 +41,17 @@ def read_csv_frame(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV through the distributed pandas API and return a Spark DataFrame.
 
     The pandas-on-Spark frame is split across the cluster like any DataFrame; its default index
-    is dropped on the way back.
+    is dropped on the way back, and whole-number columns come back as 64-bit integers, as pandas
+    reads them.
     """
     import pyspark.pandas as ps
 
     pdf = ps.read_csv(path, header=0, quotechar='"', escapechar='"')
-    return pdf.to_spark()
+    sdf = pdf.to_spark()
+    # pandas keeps whole numbers as 64-bit integers
+    return sdf.select(*[F.col(f.name).cast("long").alias(f.name)
+                        if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType))
+                        else F.col(f.name) for f in sdf.schema.fields])
 
 
 def register_view(spark: SparkSession, rows_or_df, name: str, schema: str | None = None) -> DataFrame:

@@ -106,3 +106,20 @@ def test_date_helpers(spark):
     got = df.select(date_key("d"), date_key("d", "yyyyMM"), date_key("d", "yyyy"),
                     day_scoped_key("d", "k"), F.size(date_range("d", F.lit("2024-03-01")))).first()
     assert tuple(got) == (20240228, 202402, 2024, 20240228 * 100_000_000 + 5, 3)
+
+
+def test_csv_readers_name_and_type_columns(spark):
+    from lakeworks.sinks.files import export_csv
+    from lakeworks.sources.files import read_csv, read_csv_frame
+
+    run = new_run_dir(spark, "test-csv")
+    rows = spark.createDataFrame([(1, 'a, "quoted"', 2.5, None), (2, "", 3.0, "x")],
+                                 "k long, s string, p double, t string")
+    export_csv(rows, f"{run}/headed", files=2)
+    export_csv(rows, f"{run}/bare", files=2, header=False)
+    frame = read_csv_frame(spark, f"{run}/headed")
+    assert [f.dataType.simpleString() for f in frame.schema.fields] == [
+        "bigint", "string", "double", "string"]
+    bare = read_csv(spark, f"{run}/bare", header=False)
+    assert bare.columns == ["_c0", "_c1", "_c2", "_c3"]
+    assert sorted(r[1] for r in bare.collect() if r[1]) == ['a, "quoted"']
