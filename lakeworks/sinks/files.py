@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# CSV dialect used for both writing and reading back: RFC 4180 quoting, multi-line values.
-CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true"}
+# CSV dialect used for both writing and reading back: RFC 4180 quoting, values that span lines,
+# and leading or trailing spaces kept as data (Spark trims them by default).
+CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _same_location(a: str, b: str) -> bool:

@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# RFC 4180 quoting, values spanning lines, leading and trailing spaces kept as data.
+CSV_READ_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
@@ -18,8 +23,7 @@ def read_csv(spark: SparkSession, path: str, header: bool = True,
     Types are inferred from the values unless ``schema`` is declared: whole numbers as int (or
     bigint when a value needs 64 bits), decimals as double, everything else as string.
     """
-    reader = spark.read.option("header", header).option("multiLine", "true") \
-        .option("quote", '"').option("escape", '"')
+    reader = spark.read.option("header", header).options(**CSV_READ_OPTIONS)
     if schema:
         reader = reader.schema(schema)
     else:
@@ -46,8 +50,12 @@ def read_csv_frame(spark: SparkSession, path: str) -> DataFrame:
     """
     import pyspark.pandas as ps
 
-    pdf = ps.read_csv(path, header=0, quotechar='"', escapechar='"')
-    sdf = pdf.to_spark()
+    # The index is dropped on the way back, so use the kind that costs no extra pass or shuffle.
+    with ps.option_context("compute.default_index_type", "distributed"):
+        pdf = ps.read_csv(path, header=0, quotechar='"', escapechar='"',
+                          ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                          multiLine=True)
+        sdf = pdf.to_spark()
     # pandas keeps whole numbers as 64-bit integers
     return sdf.select(*[F.col(f.name).cast("long").alias(f.name)
                         if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType))
