@@ -123,3 +123,16 @@ def test_csv_readers_name_and_type_columns(spark):
     bare = read_csv(spark, f"{run}/bare", header=False)
     assert bare.columns == ["_c0", "_c1", "_c2", "_c3"]
     assert sorted(r[1] for r in bare.collect() if r[1]) == ['a, "quoted"']
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_exports_match_reference_sql(spark, request, where):
+    from rowcompare import assert_matches_sql
+
+    from lakeworks.plans import layout, layout_sql
+
+    tables = request.getfixturevalue(where)
+    assert_matches_sql(layout.export_landed_orders(spark, tables), layout_sql.DAILY_JSON_COUNTS_SQL,
+                       tables)
+    assert_matches_sql(layout.daily_order_snapshots(spark, tables),
+                       layout_sql.DAILY_ORDER_SNAPSHOTS_SQL, tables)
