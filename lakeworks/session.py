@@ -13,8 +13,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC day boundaries, adaptive execution (coalescing and skew-join
-# splitting at runtime), and no web UI.
+# Settings every job relies on: UTC day boundaries; adaptive execution that coalesces small
+# shuffle partitions and splits skewed join partitions at runtime; and no web UI.
+# Streaming state kept in RocksDB, off the JVM heap: the stream-stream join and the per-day totals
+# keep state without a watermark, so on a cluster it grows with the data and should not live on
+# the heap. It must be chosen before a query's first checkpoint is written.
+ROCKSDB_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -27,15 +35,19 @@ DEFAULT_CONF = {
 
 
 def build_session(app_name: str = "lakeworks", master: str | None = None,
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
     """Create or reuse a session with the library's defaults.
 
-    ``master`` is only set when given, so a cluster's own submit settings win.
+    ``master`` is only set when given, so a cluster's own submit settings win. Pass
+    ``rocksdb_state=True`` on clusters that run the streaming jobs over large inputs.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if rocksdb_state:
+        conf.update(ROCKSDB_STATE_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
