@@ -191,19 +191,26 @@ def _rows_differ(cols: Sequence[str], left: str, right: str) -> Column:
 
 def capture_changes(before: DataFrame, after: DataFrame, keys: Sequence[str],
                     version: int) -> DataFrame:
-    """Change rows that turn ``before`` into ``after``, matching rows by unique ``keys``.
+    """Change rows that turn ``before`` into ``after``, matching rows by ``keys``.
 
     A key only in ``before`` gives ``delete``; only in ``after`` gives ``insert``; in both with any
     differing value (NULL differs from a value) gives an ``update_preimage``/``update_postimage``
-    pair; equal rows give nothing.
+    pair; equal rows give nothing. Non-NULL keys must be unique on each side. Rows with a NULL key
+    cannot be matched by key, so they are compared as multisets: rows that only ``before`` holds
+    are deleted and rows that only ``after`` holds are inserted.
     """
     cols = before.columns
-    b = before.select(*[F.col(c).alias(f"b__{c}") for c in cols]).withColumn("b__present", F.lit(True))
-    a = after.select(*[F.col(c).cast(before.schema[c].dataType).alias(f"a__{c}") for c in cols]) \
+    after = after.select(*[F.col(c).cast(before.schema[c].dataType).alias(c) for c in cols])
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    b = before.where(has_key).select(*[F.col(c).alias(f"b__{c}") for c in cols]) \
+        .withColumn("b__present", F.lit(True))
+    a = after.where(has_key).select(*[F.col(c).alias(f"a__{c}") for c in cols]) \
         .withColumn("a__present", F.lit(True))
     cond = F.lit(True)
     for k in keys:
-        cond = cond & b[f"b__{k}"].eqNullSafe(a[f"a__{k}"])
+        cond = cond & (b[f"b__{k}"] == a[f"a__{k}"])
     j = b.join(a, cond, "full")
     both = F.col("b__present") & F.col("a__present")
     images = F.when(both & _rows_differ(cols, "b__", "a__"), F.array(
@@ -214,8 +221,11 @@ def capture_changes(before: DataFrame, after: DataFrame, keys: Sequence[str],
     )).when(F.col("b__present").isNull(), F.array(
         F.struct(*[F.col(f"a__{c}").alias(c) for c in cols], F.lit(INSERT).alias(CHANGE_TYPE)),
     ))
-    return j.where(images.isNotNull()).select(F.inline(images)) \
-        .withColumn(COMMIT_VERSION, F.lit(version).cast("long"))
+    keyed = j.where(images.isNotNull()).select(F.inline(images))
+    b_null, a_null = before.where(~has_key), after.where(~has_key)
+    unkeyed = b_null.exceptAll(a_null).withColumn(CHANGE_TYPE, F.lit(DELETE)).unionByName(
+        a_null.exceptAll(b_null).withColumn(CHANGE_TYPE, F.lit(INSERT)))
+    return keyed.unionByName(unkeyed).withColumn(COMMIT_VERSION, F.lit(version).cast("long"))
 
 
 def changes_since(changes: DataFrame, start: int, end: int | None = None) -> DataFrame:

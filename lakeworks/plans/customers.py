@@ -99,3 +99,14 @@ def append_batch(spark: SparkSession, target_rows: DataFrame, batch: DataFrame,
         except SchemaMismatch:
             pass
     return spark.table(name)
+
+
+def customer_restore(spark: SparkSession, tables_dir: str, batches: Sequence[DataFrame] | None = None,
+                     version: int = 0) -> DataFrame:
+    """Merge the change batches, then restore the customer table to ``version`` (by default the
+    staged table before any merge); returns the change rows of the restore: deletes of keys added
+    since, pre- and post-images of rows whose values changed, inserts of rows removed since."""
+    batches = batches if batches is not None else [load(spark, tables_dir, "customer_cdc")]
+    table = merge_batches(spark, load(spark, tables_dir, "customer_stg"), batches)
+    restored = table.restore(version)
+    return table.changes(restored, restored)

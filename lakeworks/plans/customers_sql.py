@@ -24,3 +24,21 @@ FROM customer_stg t JOIN src s ON t.c_custkey = s.c_custkey
 """
 
 CUSTOMER_ROWS_SQL = f"SELECT {CUSTOMER_COLUMNS} FROM customer_stg"
+
+CUSTOMER_RESTORE_SQL = f"""
+WITH src AS (SELECT DISTINCT {CUSTOMER_COLUMNS} FROM customer_cdc),
+merged AS ({CUSTOMER_CDC_UPSERT_SQL})
+SELECT {', '.join('m.' + c.strip() for c in CUSTOMER_COLUMNS.split(','))}, 'delete' AS _change_type,
+       2::BIGINT AS _commit_version
+FROM merged m WHERE m.c_custkey IS NULL OR m.c_custkey NOT IN (SELECT c_custkey FROM customer_stg)
+UNION ALL
+SELECT {', '.join('m.' + c.strip() for c in CUSTOMER_COLUMNS.split(','))}, 'update_preimage', 2
+FROM merged m JOIN customer_stg t ON m.c_custkey = t.c_custkey
+WHERE ROW({', '.join('m.' + c.strip() for c in CUSTOMER_COLUMNS.split(','))})
+      IS DISTINCT FROM ROW({', '.join('t.' + c.strip() for c in CUSTOMER_COLUMNS.split(','))})
+UNION ALL
+SELECT {', '.join('t.' + c.strip() for c in CUSTOMER_COLUMNS.split(','))}, 'update_postimage', 2
+FROM merged m JOIN customer_stg t ON m.c_custkey = t.c_custkey
+WHERE ROW({', '.join('m.' + c.strip() for c in CUSTOMER_COLUMNS.split(','))})
+      IS DISTINCT FROM ROW({', '.join('t.' + c.strip() for c in CUSTOMER_COLUMNS.split(','))})
+"""

@@ -68,3 +68,9 @@ SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS
        timestampType
 FROM loan_messages
 """
+
+GOLD_PAYMENT_RULE_REPORT_SQL = f"""
+SELECT 'valid_total_payment' AS rule, count(*) FILTER (WHERE total_payment > 0) AS passed,
+       count(*) FILTER (WHERE NOT coalesce(total_payment > 0, false)) AS failed
+FROM ({DAILY_TOTALS_SQL})
+"""

@@ -69,3 +69,14 @@ def test_capture_changes_skips_equal_rows(spark):
                      .select("addr_state", "count", "_change_type", "_commit_version"))
     assert_same_rows(got, [("OR", None, "update_preimage", 7), ("OR", 5, "update_postimage", 7),
                            ("WA", 3, "delete", 7), ("IA", 2, "insert", 7)])
+
+
+def test_capture_changes_null_keys_as_multisets(spark):
+    schema = "k long, v string"
+    before = spark.createDataFrame([(None, "a"), (None, "a"), (None, "b"), (1, "x")], schema)
+    after = spark.createDataFrame([(None, "a"), (None, "c"), (1, "x")], schema)
+    got = spark_rows(ch.capture_changes(before, after, ["k"], 3).select("k", "v", "_change_type"))
+    assert_same_rows(got, [(None, "a", "delete"), (None, "b", "delete"), (None, "c", "insert")])
+    base = before
+    replayed = ch.state_as_of(base, ch.capture_changes(before, after, ["k"], 1), ["k"], 1)
+    assert_same_rows(spark_rows(replayed), spark_rows(after))
