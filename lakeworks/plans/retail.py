@@ -61,20 +61,31 @@ def apply_hints(df: DataFrame, hints: str) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 # Staging
 # --------------------------------------------------------------------------------------------
+# Staged tables bucketed on the order key, so the order-line join reads co-located buckets.
+ORDER_KEY_BUCKETS = {"orders": "o_orderkey", "lineitem": "l_orderkey"}
+
+
 def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str,
-                 parallel: bool = True) -> DataFrame:
+                 parallel: bool = True, bucket_keys: dict[str, str] | None = None,
+                 buckets: int | None = None) -> DataFrame:
     """Copy each table to ``<database>.<name>_stg``, replacing earlier copies.
 
-    Dimension and fact copies are independent, so they run as concurrent Spark jobs. Returns
-    ``source_table``, ``staged_table`` and ``row_count`` read back from the staged copies.
+    Dimension and fact copies are independent, so they run as concurrent Spark jobs. Tables named
+    in ``bucket_keys`` are stored in ``buckets`` buckets on that key, so later joins and
+    aggregations on it need no shuffle. Returns ``source_table``, ``staged_table`` and
+    ``row_count`` read back from the staged copies.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    bucket_keys = bucket_keys or {}
+    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def copy(names: Sequence[str]) -> None:
         for name in names:
             if name in tables:
-                tables[name].write.mode("overwrite").format("parquet") \
-                    .saveAsTable(f"{database}.{name}_stg")
+                writer = tables[name].write.mode("overwrite").format("parquet")
+                if name in bucket_keys:
+                    writer = writer.bucketBy(n_buckets, bucket_keys[name])
+                writer.saveAsTable(f"{database}.{name}_stg")
 
     dims = [n for n in tables if n not in SOURCE_FACTS]
     facts = [n for n in tables if n in SOURCE_FACTS]
@@ -452,13 +463,18 @@ def retail_batch_job(spark: SparkSession, tables_dir: str, database: str | None
     """Nightly job: stage sources, write the order-line fact, then the region/segment report.
 
     Steps run in dependency order and each writes a table; a failing step stops the job and leaves
-    the tables written so far.
+    the tables written so far. Orders and lines are staged in the same number of buckets on the
+    order key and the fact is written bucketed on it too, so neither the order-line join nor the
+    report's per-order aggregation shuffles the largest tables.
     """
     from lakeworks.session import new_run_dir, run_database
     db = database or run_database(spark, new_run_dir(spark, "retail-job"), "retail")
-    stage_tables(spark, source_tables(spark, tables_dir), db).collect()
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stage_tables(spark, source_tables(spark, tables_dir), db, bucket_keys=ORDER_KEY_BUCKETS,
+                 buckets=n_buckets).collect()
     fact = order_line_fact(spark.table(f"{db}.orders_stg"), spark.table(f"{db}.lineitem_stg"))
-    fact.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.orders_lineitem_fct")
+    fact.write.mode("overwrite").format("parquet").bucketBy(n_buckets, "ol_orderkey") \
+        .saveAsTable(f"{db}.orders_lineitem_fct")
     report = sales_by_region_segment_from_fact(
         spark.table(f"{db}.orders_lineitem_fct"), spark.table(f"{db}.customer_stg"),
         spark.table(f"{db}.nation_stg"), spark.table(f"{db}.region_stg"))

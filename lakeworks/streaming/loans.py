@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeworks.functions.messages import encode_messages
-from lakeworks.operators.quality import drop_violations, expect
+from lakeworks.operators.quality import drop_violations
 from lakeworks.plans.loans import STATE_RULES
 from lakeworks.sinks.messages import write_topic
 from lakeworks.sources.ingest import run_to_end, stream_files

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowcompare import assert_matches_sql, assert_same_rows, spark_rows
 from lakeworks.operators import governance as gov

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from rowcompare import assert_same_rows, spark_rows
