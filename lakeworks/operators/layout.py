@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.sinks.files import organized_by
+
 # Bits of each column's bucket that are interleaved into the Z-order value (256 buckets).
 ZORDER_BITS = 8
 
@@ -83,12 +85,11 @@ def clustered(df: DataFrame, cols: Sequence[str], partitions: int) -> DataFrame:
     the rows is spread over several partitions (files) instead of landing in one task; each file
     still covers a narrow range. The hash is deterministic, so a retried task gets the same rows.
     """
-    tie = F.xxhash64(*[F.col(c) for c in df.columns])
     if len(cols) == 1:
         key = F.col(cols[0]).asc_nulls_first()
-        return df.repartitionByRange(partitions, key, tie).sortWithinPartitions(key)
+        return organized_by(df, list(cols), partitions).sortWithinPartitions(key)
     z = zorder_value(df, cols)
-    return df.withColumn("__z", z).repartitionByRange(partitions, "__z", tie) \
+    return organized_by(df.withColumn("__z", z), ["__z"], partitions) \
         .sortWithinPartitions("__z").drop("__z")
 
 

@@ -20,7 +20,7 @@ from lakeworks.functions.dates import month_start
 from lakeworks.operators.profile import preview, profile_columns
 from lakeworks.operators.versions import VersionedTable
 from lakeworks.session import load, new_run_dir, run_database
-from lakeworks.sinks.files import export_csv, read_csv_text
+from lakeworks.sinks.files import export_csv, organized_by, read_csv_text
 from lakeworks.sinks.tables import SchemaMismatch, materialize, save_external, save_table
 
 STATE_RULES = {"valid_state": "length(addr_state) = 2"}
@@ -80,8 +80,8 @@ def clean_loans_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the cleaned loans partitioned by issue month and read them back."""
     run = new_run_dir(spark, "clean-loans")
     path = f"{run}/loans_silver_partitioned"
-    clean_loans(loans_frame(spark, tables_dir)).write.mode("overwrite") \
-        .partitionBy("loan_issue_date").parquet(path)
+    organized_by(clean_loans(loans_frame(spark, tables_dir)), ["loan_issue_date"]) \
+        .write.mode("overwrite").partitionBy("loan_issue_date").parquet(path)
     back = spark.read.parquet(path)
     return back.select("loan_issue_date", *[c for c in back.columns if c != "loan_issue_date"])
 
@@ -231,9 +231,7 @@ def loans_reporting_job(spark: SparkSession, tables_dir: str, after: str = "2016
     bronze, silver = f"{db}.delta_bronze", f"{db}.loans_silver_partitioned"
     save_table(loans_frame(spark, tables_dir), bronze, "append")
     cleaned = clean_loans(spark.table(bronze))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tie = F.xxhash64(*[F.col(c) for c in cleaned.columns])
-    ordered = cleaned.repartitionByRange(n, "loan_issue_date", "addr_state", tie) \
+    ordered = organized_by(cleaned, ["loan_issue_date", "addr_state"]) \
         .sortWithinPartitions("loan_issue_date", "addr_state")
     save_table(ordered, silver, "overwrite", partition_by=["loan_issue_date"], replace_schema=True)
     spark.sql(f"ANALYZE TABLE {silver} COMPUTE STATISTICS FOR COLUMNS "

@@ -31,15 +31,29 @@ def read_csv_text(spark: SparkSession, path: str, header: bool = True) -> DataFr
     return spark.read.options(**CSV_OPTIONS).option("header", header).csv(path)
 
 
-def export_daily_json(df: DataFrame, path: str, day_col: str, folder_col: str = "day") -> None:
+def organized_by(df: DataFrame, cols: list[str], partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned on ``cols`` with a hash of the whole row as tiebreaker.
+
+    Writing this with ``partitionBy(*cols)`` gives about ``partitions`` plus one file per folder,
+    instead of one file per task and folder, and a value that holds a large share of the rows is
+    spread over several writers rather than one. The hash is deterministic, so retried tasks write
+    the same rows.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(c) for c in cols], F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
+def export_daily_json(df: DataFrame, path: str, day_col: str, folder_col: str = "day",
+                      partitions: int | None = None) -> None:
     """Write ``df`` as JSON in one folder per day (``<folder_col>=yyyyMMdd``).
 
     The day is carried by the folder, not the records. Dynamic partition overwrite replaces only
-    the days present in ``df``; other days' folders stay as they are.
+    the days present in ``df``; other days' folders stay as they are. Rows are organized by day
+    first (``organized_by``), so the file count stays near ``partitions`` plus the number of days.
     """
     out = df.withColumn(folder_col, F.date_format(F.to_date(day_col), "yyyyMMdd")).drop(day_col)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(folder_col).json(path))
+    (organized_by(out, [folder_col], partitions).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(folder_col).json(path))
 
 
 def read_daily_json(spark: SparkSession, path: str, schema: str | None = None,

@@ -80,3 +80,23 @@ def test_capture_changes_null_keys_as_multisets(spark):
     base = before
     replayed = ch.state_as_of(base, ch.capture_changes(before, after, ["k"], 1), ["k"], 1)
     assert_same_rows(spark_rows(replayed), spark_rows(after))
+
+
+def test_upsert_with_explicit_columns(spark):
+    schema = "k long, a string, b string"
+    target = spark.createDataFrame([(1, "a1", "b1")], schema)
+    source = spark.createDataFrame([(1, "A1", "B1", "ignored"), (2, "A2", "B2", "ignored")],
+                                   "k long, a string, b string, extra string")
+    state, _ = ch.upsert(target, source, ["k"], update_cols=["a"], insert_cols=["k", "b"])
+    assert_same_rows(spark_rows(state), [(1, "A1", "b1"), (2, None, "B2")])
+
+
+def test_history_from_change_rows(spark):
+    base = spark.createDataFrame([("CA", 50), ("IA", 3)], SCHEMA)
+    changes = ch.delete_changes(base, F.col("addr_state") == "IA", 1).unionByName(
+        ch.update_changes(ch.delete_where(base, F.col("addr_state") == "IA"),
+                          F.col("addr_state") == "CA", {"count": F.lit(1)}, 3))
+    hist = spark_rows(ch.change_history(base, changes, 3, {0: "CREATE", 1: "DELETE", 2: "NONE",
+                                                           3: "UPDATE"}).orderBy("version"))
+    assert hist == [(0, "CREATE", 2, 0, 0), (1, "DELETE", 0, 0, 1), (2, "NONE", 0, 0, 0),
+                    (3, "UPDATE", 0, 1, 0)]
