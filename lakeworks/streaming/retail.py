@@ -42,10 +42,13 @@ FACT = "orders_lineitems_fct"
 
 
 def ingest_landed(spark: SparkSession, landing_root: str, hints: str, target: str,
-                  checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                  checkpoint: str, trigger: dict | None = None,
+                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append rows of newly landed JSON files (any depth under ``landing_root``) to ``target``,
-    typed by ``hints``."""
-    rows = stream_files(spark, landing_root, "json", schema=hints)
+    typed by ``hints``. ``max_files_per_trigger`` splits a large backlog into several
+    micro-batches."""
+    rows = stream_files(spark, landing_root, "json", schema=hints,
+                        max_files_per_trigger=max_files_per_trigger)
     return (rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start(target))
 
