@@ -6,6 +6,7 @@ from lakeworks.functions.dates import (
     day_scoped_key,
     month_start,
     to_day,
+    utc_day,
 )
 from lakeworks.functions.prices import gross_price, net_price
 from lakeworks.functions.messages import (
@@ -15,7 +16,7 @@ from lakeworks.functions.messages import (
 )
 
 __all__ = [
-    "date_key", "date_range", "day_scoped_key", "month_start", "to_day",
+    "date_key", "date_range", "day_scoped_key", "month_start", "to_day", "utc_day",
     "gross_price", "net_price",
     "PAYMENT_SCHEMA", "decode_payload", "encode_messages",
 ]

@@ -16,11 +16,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Microseconds in one day, to turn an instant into its UTC day without the session time zone.
+MICROS_PER_DAY = 86_400_000_000
+
+
 def to_day(c) -> Column:
     """The calendar day of a date or timestamp (UTC session zone)."""
     return F.to_date(_col(c))
 
 
+def utc_day(c) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(_col(c).cast("timestamp"))
+    return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def date_key(c, pattern: str = "yyyyMMdd") -> Column:
     """A date as an integer such as 20240131 (yyyyMMdd), 202401 (yyyyMM) or 2024 (yyyy).
 
