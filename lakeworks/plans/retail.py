@@ -113,9 +113,26 @@ def order_line_fact(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
 
     Columns follow the ``ol_`` naming; ``ol_orderdatekey`` is yyyyMMdd, ``ol_netprice`` is
     ``price - price * discount`` and ``ol_grossprice`` is ``net * (1 + tax)``.
+
+    Built as an inner join plus the orders that have no line, rather than one left outer join:
+    adaptive execution can split a skewed key on either side of an inner join (for a left outer
+    join only on the orders side), and the orders without lines are found against the distinct
+    line keys, which partial aggregation shrinks before the shuffle even when one order key holds
+    a large share of the lines. The result is the same multiset of rows.
     """
     o, l = orders.alias("o"), lineitem.alias("l")
-    j = o.join(l, F.col("o.o_orderkey") == F.col("l.l_orderkey"), "left")
+    matched = o.join(l, F.col("o.o_orderkey") == F.col("l.l_orderkey"), "inner")
+    line_keys = lineitem.select(F.col("l_orderkey").alias("k")).distinct()
+    lonely = o.join(line_keys, F.col("o.o_orderkey") == F.col("k"), "left_anti")
+    return _fact_columns(matched, orders, lineitem, True) \
+        .unionByName(_fact_columns(lonely, orders, lineitem, False))
+
+
+def _fact_columns(j: DataFrame, orders: DataFrame, lineitem: DataFrame,
+                  has_line: bool) -> DataFrame:
+    def line(c: str):
+        return F.col(f"l.{c}") if has_line else F.lit(None).cast(lineitem.schema[c].dataType)
+
     cols = [
         F.col("o.o_orderkey").alias("ol_orderkey"),
         F.col("o.o_custkey").alias("ol_custkey"),
@@ -127,22 +144,20 @@ def order_line_fact(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     cols += [F.col(f"o.{src}").alias(dst) for src, dst in OPTIONAL_ORDER_COLUMNS.items()
              if src in orders.columns]
     cols += [
-        F.col("l.l_partkey").alias("ol_partkey"),
-        F.col("l.l_suppkey").alias("ol_suppkey"),
-        F.col("l.l_linenumber").alias("ol_linenumber"),
-        F.col("l.l_quantity").alias("ol_quantity"),
-        F.col("l.l_extendedprice").alias("ol_extendedprice"),
-        F.col("l.l_discount").alias("ol_discount"),
-        net_price(F.col("l.l_extendedprice"), F.col("l.l_discount")).alias("ol_netprice"),
-        F.col("l.l_tax").alias("ol_tax"),
-        gross_price(F.col("l.l_extendedprice"), F.col("l.l_discount"), F.col("l.l_tax"))
-        .alias("ol_grossprice"),
-        F.col("l.l_returnflag").alias("ol_returnflag"),
-        F.col("l.l_linestatus").alias("ol_linestatus"),
-        F.to_date(F.col("l.l_shipdate")).alias("ol_shipdate"),
+        line("l_partkey").alias("ol_partkey"),
+        line("l_suppkey").alias("ol_suppkey"),
+        line("l_linenumber").alias("ol_linenumber"),
+        line("l_quantity").alias("ol_quantity"),
+        line("l_extendedprice").alias("ol_extendedprice"),
+        line("l_discount").alias("ol_discount"),
+        net_price(line("l_extendedprice"), line("l_discount")).alias("ol_netprice"),
+        line("l_tax").alias("ol_tax"),
+        gross_price(line("l_extendedprice"), line("l_discount"), line("l_tax")).alias("ol_grossprice"),
+        line("l_returnflag").alias("ol_returnflag"),
+        line("l_linestatus").alias("ol_linestatus"),
+        F.to_date(line("l_shipdate")).alias("ol_shipdate"),
     ]
-    cols += [F.to_date(F.col(f"l.{src}")).alias(dst) if src.endswith("date")
-             else F.col(f"l.{src}").alias(dst)
+    cols += [F.to_date(line(src)).alias(dst) if src.endswith("date") else line(src).alias(dst)
              for src, dst in OPTIONAL_LINE_COLUMNS.items() if src in lineitem.columns]
     return j.select(*cols)
 
