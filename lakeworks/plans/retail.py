@@ -265,15 +265,27 @@ def date_dim(orders: DataFrame, date_col: str = "o_orderdate") -> DataFrame:
 # --------------------------------------------------------------------------------------------
 # Landing path: typed landed tables, inner-join fact, brand and manufacturer sales
 # --------------------------------------------------------------------------------------------
-def order_line_stream_fact(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def order_line_stream_fact(orders: DataFrame, lines: DataFrame, salt_buckets: int = 1) -> DataFrame:
     """The 24-column landing fact: typed landed orders inner-joined to typed landed lines.
 
     Works on batch or streaming inputs (a stream-stream inner join needs no watermark). No net
     or gross price; ``ol_orderdatekey`` is the order date as yyyyMMdd.
+
+    With ``salt_buckets`` above 1 the join key is salted: each order row is copied to every bucket
+    and each line goes to one bucket chosen by a hash of the whole line, so the lines of one order
+    key spread over that many join partitions while each line still meets exactly one copy of its
+    order. Streams need this for hot keys, since adaptive skew handling applies to batch joins only.
     """
     o = apply_hints(orders, ORDER_HINTS)
     l = apply_hints(lines, LINE_HINTS)
-    j = o.join(l, o["o_orderkey"] == l["l_orderkey"], "inner")
+    if salt_buckets > 1:
+        o = o.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        l = l.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in l.columns]),
+                                          F.lit(salt_buckets)).cast("int"))
+        cond = (o["o_orderkey"] == l["l_orderkey"]) & (o["__salt"] == l["__salt"])
+    else:
+        cond = o["o_orderkey"] == l["l_orderkey"]
+    j = o.join(l, cond, "inner")
     return j.select(
         F.col("o_orderkey").alias("ol_orderkey"), F.col("o_custkey").alias("ol_custkey"),
         F.col("o_orderstatus").alias("ol_orderstatus"), F.col("o_orderdate").alias("ol_orderdate"),

@@ -57,12 +57,23 @@ def _stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.readStream.schema(T.StructType.fromDDL(schema)).parquet(path)
 
 
+# Join-key salt buckets of the stream-stream join: the lines of one order key spread over this
+# many state partitions, at the cost of keeping this many copies of each order in state.
+STREAM_JOIN_SALT_BUCKETS = 4
+
+
 def order_line_stream(spark: SparkSession, orders_path: str, lines_path: str, target: str,
-                      checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Join the landed order and line tables as streams into the 24-column fact (append)."""
+                      checkpoint: str, trigger: dict | None = None,
+                      salt_buckets: int = STREAM_JOIN_SALT_BUCKETS) -> StreamingQuery:
+    """Join the landed order and line tables as streams into the 24-column fact (append).
+
+    The join key is salted (see ``order_line_stream_fact``) so that an order key carrying a large
+    share of the lines does not land in one state partition. The salt count is part of the
+    query's state layout: keep it for the life of the checkpoint.
+    """
     orders = _stream_parquet(spark, orders_path, retail.ORDER_HINTS)
     lines = _stream_parquet(spark, lines_path, retail.LINE_HINTS)
-    fact = retail.order_line_stream_fact(orders, lines)
+    fact = retail.order_line_stream_fact(orders, lines, salt_buckets)
     return (fact.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start(target))

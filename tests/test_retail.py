@@ -91,3 +91,14 @@ def test_snapshots_scope_keys_and_check_bound(spark):
     bad = spark.createDataFrame([(100_000_000,)], "o_orderkey long")
     with pytest.raises(retail.KeyRangeError):
         retail.check_key_bound(bad, "o_orderkey")
+
+
+def test_salted_landing_join_gives_the_same_rows(spark, sf01):
+    from rowcompare import assert_same_rows as same
+
+    from lakeworks.session import load
+    orders, lines = load(spark, sf01, "landed_orders"), load(spark, sf01, "landed_lines")
+    plain = retail.order_line_stream_fact(orders, lines)
+    salted = retail.order_line_stream_fact(orders, lines, salt_buckets=5)
+    assert salted.columns == plain.columns
+    same(spark_rows(salted), spark_rows(plain))
