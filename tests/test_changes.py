@@ -100,3 +100,21 @@ def test_history_from_change_rows(spark):
                                                            3: "UPDATE"}).orderBy("version"))
     assert hist == [(0, "CREATE", 2, 0, 0), (1, "DELETE", 0, 0, 1), (2, "NONE", 0, 0, 0),
                     (3, "UPDATE", 0, 1, 0)]
+
+
+def test_merging_the_same_batch_twice_is_idempotent(spark, sf01):
+    from lakeworks.plans import customers
+    from lakeworks.session import load
+
+    table = customers.merge_batches(spark, load(spark, sf01, "customer_stg"),
+                                    [load(spark, sf01, "customer_cdc")])
+    once = table.current()
+    table.merge(load(spark, sf01, "customer_cdc"))
+    twice = table.current()
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    second = table.changes(2, 2)
+    pre = second.where("_change_type = 'update_preimage'").drop("_change_type", "_commit_version")
+    post = second.where("_change_type = 'update_postimage'").drop("_change_type", "_commit_version")
+    assert pre.count() > 0 and pre.exceptAll(post).count() == 0
+    inserted = second.where("_change_type = 'insert'")
+    assert inserted.where("c_custkey IS NOT NULL").count() == 0
