@@ -118,3 +118,16 @@ def test_merging_the_same_batch_twice_is_idempotent(spark, sf01):
     assert pre.count() > 0 and pre.exceptAll(post).count() == 0
     inserted = second.where("_change_type = 'insert'")
     assert inserted.where("c_custkey IS NOT NULL").count() == 0
+
+
+def test_revert_from_change_rows_matches_restore(spark):
+    # made-up starting counts
+    base = spark.createDataFrame([("CA", 50), ("IA", 3), ("OR", 8), ("WA", 20)], SCHEMA)
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'test-revert')}/t", ["addr_state"])
+    table.create(base)
+    table.delete(F.col("addr_state") == "IA")
+    table.merge(spark.createDataFrame([("IA", 10), ("CA", 2500), ("OR", None)], SCHEMA))
+    derived = ch.revert_to(table.as_of(0), table.changes(1), ["addr_state"], 1, 3)
+    table.restore(1)
+    cols = ["addr_state", "count", "_change_type", "_commit_version"]
+    assert_same_rows(spark_rows(derived.select(*cols)), spark_rows(table.changes(3, 3).select(*cols)))
