@@ -59,15 +59,15 @@ def held_grants(grants: DataFrame) -> DataFrame:
     """``(principal, privilege, securable_name)`` currently held.
 
     The latest row per triple decides; at equal times a revoke wins; exact repeats count once.
-    ``ALL PRIVILEGES`` expands into every privilege.
+    ``ALL PRIVILEGES`` expands into every privilege, so a privilege granted both on its own and
+    through ``ALL PRIVILEGES`` appears twice.
     """
     latest = grants.dropDuplicates().groupBy("principal", "privilege", "securable_name").agg(
         F.max_by("action", F.struct(F.col("action_ts"), (F.col("action") == "REVOKE"))).alias("action"))
     held = latest.where(F.col("action") == "GRANT")
     expanded = F.when(F.col("privilege") == ALL_PRIVILEGES,
                       F.array(*[F.lit(p) for p in PRIVILEGES])).otherwise(F.array(F.col("privilege")))
-    return held.select("principal", F.explode(expanded).alias("privilege"), "securable_name") \
-        .dropDuplicates()
+    return held.select("principal", F.explode(expanded).alias("privilege"), "securable_name")
 
 
 def effective_access(grants: DataFrame, memberships: DataFrame, securables: DataFrame) -> DataFrame:
@@ -85,7 +85,9 @@ def effective_access(grants: DataFrame, memberships: DataFrame, securables: Data
         .select("user_name", "privilege", "securable_name")
     via_group = members.join(held, members["group_name"] == held["principal"], "inner") \
         .select("user_name", "privilege", "securable_name")
-    eff = direct.unionByName(via_group).dropDuplicates()
+    # Duplicates (a privilege held both directly and through a group) are harmless here: the
+    # USAGE checks are semi-joins and the result is made distinct once at the end.
+    eff = direct.unionByName(via_group)
 
     tables = securables.where(F.col("securable_type").isin("TABLE", "VIEW")).select(
         F.col("full_name").alias("table_name"),
