@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.session import new_run_dir
@@ -18,7 +19,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{new_run_dir(spark, name)}/table"
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -27,6 +28,15 @@ def row_key(*columns: str):
     return F.xxhash64(*[F.col(f"`{c}`") for c in columns])
 
 
+def rows_by_key(docs: DataFrame, key: Column, others: DataFrame, how: str) -> DataFrame:
+    """Whole rows of ``docs`` whose key is (``left_semi``) or is not (``left_anti``) in the one column
+    of ``others``. Nulls are equal, and no column name of ``docs`` can clash."""
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.struct(key.alias("value")).alias("key"))
+    wanted = others.toDF("value").select(F.struct("value").alias("key"))
+    return rows.join(wanted, "key", how).select("row.*")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected groups of an undirected graph given as rows (a, b).
 
@@ -56,15 +66,28 @@ def components(edges: DataFrame) -> DataFrame:
         before = state
 
 
+def smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each row of a square boolean link matrix, the smallest id reachable over links."""
+    best = ids.copy()
+    while True:
+        near = np.where(linked, best[None, :], np.iinfo(np.int64).max).min(axis=1)
+        new = np.minimum(best, near)
+        if (new == best).all():
+            return best
+        best = new
+
+
 def linked_groups(spark: SparkSession, entries: DataFrame,
-                  confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                  confirm: Callable[[DataFrame], DataFrame],
+                  compare: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Group ids by confirmed links among those that share a bucket, without listing all pairs.
 
     ``entries`` holds distinct (id, bucket) rows, only of buckets with several ids. ``confirm``
     takes pairs (a, b) and returns those that truly link. First, each id is compared with one
     pivot of its buckets, again with another pivot as long as that keeps linking; a large group of
-    near copies so joins up in linear work. Then every pair that shares a bucket but still lies in
-    different groups is compared, so no link is lost that could join two groups.
+    near copies so joins up in linear work. Then ``compare(apart, entries)`` gets, for the buckets
+    that still hold several groups, the rows outside the pivot's group and all rows, both with
+    (id, bucket, component), and returns links (a, b) that join up every pair of them that links.
 
     Returns (id, component) as ``components`` does.
     """
@@ -84,15 +107,10 @@ def linked_groups(spark: SparkSession, entries: DataFrame,
         entries = labelled.join(pivots, "bucket")
         entries = staged(entries, "open_buckets")
         apart = entries.where("component != pivot_component")
-        if productive:
-            pairs = apart.groupBy(F.col("id").alias("a")).agg(F.min("pivot").alias("b"))
-        else:
-            others = entries.select("bucket", F.col("id").alias("other"),
-                                    F.col("component").alias("other_component"))
-            pairs = (apart.join(others, "bucket").where("component != other_component")
-                     .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-                     .distinct())
-        pairs = staged(pairs, "pairs")
+        if not productive:
+            last = staged(compare(apart, entries).select("a", "b"), "links")
+            return components(links.unionByName(last))
+        pairs = staged(apart.groupBy(F.col("id").alias("a")).agg(F.min("pivot").alias("b")), "pairs")
         tested = pairs.count()
         if not tested:
             return groups
@@ -101,8 +119,6 @@ def linked_groups(spark: SparkSession, entries: DataFrame,
         if n_new:
             links = links.unionByName(confirmed)
             groups = components(links)
-        if not productive:
-            return groups
         entries = entries.select("id", "bucket")
         productive = n_new >= tested / 10
         turn += 1

@@ -12,15 +12,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.common import linked_groups, staged
+from lakeworks.llm.common import linked_groups, rows_by_key, smallest_reachable, staged
 from lakeworks.session import load
 
 BANDS, ROWS = 32, 5  # two documents of similarity 0.8 share no band with probability 3e-6
+BLOCK_SHINGLES = 400_000  # shingles of one side of a block comparison, on average
+COLUMNS = 8192  # shingles counted at once there
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -110,6 +113,36 @@ def _shingle_sets(words_per_shingle: int):
     return run
 
 
+def _compare_blocks(percent: int):
+    """Links between two blocks of documents, by the exact sizes of all their intersections."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        sets, left = rows["shingles"].to_list(), (rows["side"] == 0).to_numpy()
+        sizes = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        values, code, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = np.nonzero(seen > 1)[0]
+        column = np.full(len(values), -1)
+        column[shared] = np.arange(len(shared))
+        column = column[code]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        common = np.zeros((left.sum(), (~left).sum()))
+        for start in range(0, len(shared), COLUMNS):
+            at = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+            has = np.zeros((len(sets), COLUMNS), np.float32)
+            has[owner[at], column[at] - start] = 1
+            common += has[left] @ has[~left].T
+        linked = 100 * common >= percent * (sizes[left][:, None] + sizes[~left][None, :] - common)
+        links = np.zeros((len(sets), len(sets)), bool)
+        links[np.ix_(left, ~left)] = linked
+        ids = rows["id"].to_numpy()
+        near = smallest_reachable(links | links.T, ids)
+        return pd.DataFrame({"a": ids, "b": near})[near < ids]
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80,
                     bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` of their shingles.
@@ -126,9 +159,10 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
     sketches = staged(docs.mapInArrow(
         _sketches(words_per_shingle, bands, rows),
         "doc_id long, n_shingles long, id long, bands array<long>"), "sketches")
-    nodes = (sketches.where("n_shingles > 0").groupBy("id")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")))
-    entries = staged(nodes.select("id", "doc_id", F.explode("bands").alias("bucket")), "bands")
+    classes = staged(sketches.where("n_shingles > 0").groupBy("id", "n_shingles")
+                     .agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")),
+                     "classes")
+    entries = classes.select("id", "doc_id", F.explode("bands").alias("bucket"))
     shared = (entries.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi"))
               .where("lo != hi").select("bucket"))
     candidates = staged(entries.join(shared, "bucket"), "candidates")
@@ -148,7 +182,26 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
                 .where(F.lit(100).cast("long") * F.col("n")
                        >= F.lit(percent).cast("long") * (F.col("both") - F.col("n"))))
 
-    groups = linked_groups(spark, candidates.select("id", "bucket"), confirm)
+    def compare(apart: DataFrame, entries: DataFrame) -> DataFrame:
+        sized = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int")
+        counted = classes.select("id", "n_shingles")
+        cuts = (apart.join(counted, "id").groupBy("bucket").agg(sized.alias("left_blocks"))
+                .join(entries.join(counted, "id").groupBy("bucket").agg(sized.alias("right_blocks")),
+                      "bucket"))
+
+        def dealt(rows: DataFrame, side: int, own: str, other: str) -> DataFrame:
+            block = F.pmod(F.xxhash64("id"), F.col(own)).cast("int")
+            every = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+            return (rows.select("id", "bucket").join(cuts, "bucket")
+                    .select("id", "bucket", block.alias(own), every.alias(other),
+                            F.lit(side).alias("side")))
+
+        both = (dealt(apart, 0, "left_blocks", "right_blocks")
+                .unionByName(dealt(entries, 1, "right_blocks", "left_blocks")))
+        return (both.join(sets, "id").groupBy("bucket", "left_blocks", "right_blocks")
+                .applyInPandas(_compare_blocks(percent), "a long, b long"))
+
+    groups = linked_groups(spark, candidates.select("id", "bucket"), confirm, compare)
     labelled = (sketches.select("doc_id", "n_shingles", "id").join(groups, "id", "left")
                 .withColumn("component", F.coalesce("component", "id")))
     labelled = staged(labelled, "labelled")
@@ -171,5 +224,5 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group (five-word shingles, similarity 0.8 or more): the
     one with the smallest doc_id. Documents without text all stay, as they are copies of nothing.
     Documents without an id stay unless their group has a member with one."""
-    keep = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(keep, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    keep = staged(near_duplicates(docs).where("kept").select("doc_id"), "kept")
+    return rows_by_key(docs, F.col("doc_id").cast("long"), keep, "left_semi")
