@@ -7,6 +7,8 @@ its documents are drawn.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from lakeworks.session import load
 
 MARGINS = ("source", "lang", "topic")
 TOPICS = {"legal": r"(?i)licen[sc]e|copyright|warranty", "contact": r"@[\w-]+\.|\+\d"}
-EVENNESS = 0.85  # targets are shares to this power: 1 keeps the mix, 0 makes all shares equal
+# Targets are present shares to these powers: 1 keeps a margin's mix, 0 makes its shares equal.
+EVENNESS = {"source": 0.85, "lang": 0.85, "topic": 1.0}
 TOLERANCE, MAX_SWEEPS = 1e-3, 30
 
 
@@ -32,7 +35,7 @@ def _cell(docs: DataFrame) -> list[Column]:
     return [*named, topic_of(F.coalesce(F.col("text"), F.lit(""))).alias("topic")]
 
 
-def even_targets(cells: DataFrame, margin: str, power: float = EVENNESS) -> DataFrame:
+def even_targets(cells: DataFrame, margin: str, power: float) -> DataFrame:
     """Target shares for one margin: its present shares, evened out by a power below 1."""
     present = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(power)).alias("target"))
     total = present.agg(F.sum("target")).first()[0] or 1.0
@@ -64,7 +67,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return raked.drop("off")
 
 
-def mix(docs: DataFrame, power: float = EVENNESS, seed: int = 11) -> DataFrame:
+def mix(docs: DataFrame, powers: Mapping[str, float] = EVENNESS, seed: int = 11) -> DataFrame:
     """Draw documents so that their tokens meet the target shares.
 
     ``docs`` needs doc_id, text, source and lang. Returns the drawn rows with all their columns as
@@ -77,7 +80,7 @@ def mix(docs: DataFrame, power: float = EVENNESS, seed: int = 11) -> DataFrame:
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
     cells = staged(docs.select(*_cell(docs), words.alias("n")).groupBy(*MARGINS)
                    .agg(F.sum("n").alias("tokens")), "cells")
-    raked = rake(cells, {m: even_targets(cells, m, power) for m in MARGINS})
+    raked = rake(cells, {m: even_targets(cells, m, powers[m]) for m in MARGINS})
     ratio = raked.select(*MARGINS, (F.col("weight") / F.col("tokens")).alias("ratio"))
     most = ratio.agg(F.max("ratio")).first()[0] or 1.0
     chances = staged(ratio.select(*MARGINS, (F.col("ratio") / most).alias("probability")), "chances")
