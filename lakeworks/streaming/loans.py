@@ -66,11 +66,10 @@ def refresh_gold(spark: SparkSession, paths: LoanFilePaths) -> DataFrame:
     return spark.read.parquet(paths.table(GOLD))
 
 
-def run_loan_file_job(spark: SparkSession, csv_folder: str, paths: LoanFilePaths,
-                      timeout_s: int | None = 600) -> DataFrame:
+def run_loan_file_job(spark: SparkSession, csv_folder: str, paths: LoanFilePaths) -> DataFrame:
     """Process the files available now through bronze and silver, then refresh gold."""
-    run_to_end(bronze(spark, csv_folder, paths), timeout_s)
-    run_to_end(silver(spark, paths), timeout_s)
+    run_to_end(bronze(spark, csv_folder, paths))
+    run_to_end(silver(spark, paths))
     return refresh_gold(spark, paths)
 
 

@@ -80,14 +80,14 @@ def order_line_stream(spark: SparkSession, orders_path: str, lines_path: str, ta
 
 
 def land_batch(spark: SparkSession, orders_root: str, lines_root: str,
-               paths: RetailStreamPaths, timeout_s: int | None = 600) -> None:
+               paths: RetailStreamPaths) -> None:
     """Ingest whatever order and line files have landed, then extend the fact."""
     run_to_end(ingest_landed(spark, orders_root, retail.ORDER_HINTS, paths.table(ORDERS_LANDING),
-                             paths.checkpoint(ORDERS_LANDING)), timeout_s)
+                             paths.checkpoint(ORDERS_LANDING)))
     run_to_end(ingest_landed(spark, lines_root, retail.LINE_HINTS, paths.table(LINES_LANDING),
-                             paths.checkpoint(LINES_LANDING)), timeout_s)
+                             paths.checkpoint(LINES_LANDING)))
     run_to_end(order_line_stream(spark, paths.table(ORDERS_LANDING), paths.table(LINES_LANDING),
-                                 paths.table(FACT), paths.checkpoint(FACT)), timeout_s)
+                                 paths.table(FACT), paths.checkpoint(FACT)))
 
 
 def refresh_products(spark: SparkSession, paths: RetailStreamPaths, part: DataFrame,
