@@ -80,9 +80,12 @@ class VersionedTable:
         The schema is given explicitly, so a table whose versions changed no rows yet reads as
         an empty change table.
         """
+        committed = self.latest_version()
+        return ch.changes_since(self._all_changes(), start, committed if end is None else min(end, committed))
+
+    def _all_changes(self) -> DataFrame:
         schema = self._change_schema(self.spark.read.parquet(self._state_path(0)))
-        df = self.spark.read.schema(schema).parquet(self.changes_path)
-        return ch.changes_since(df, start, end)
+        return self.spark.read.schema(schema).parquet(self.changes_path)
 
     # -- commits -----------------------------------------------------------------------------
     def _commit(self, state: DataFrame, change_rows: DataFrame | None, operation: str,
@@ -90,10 +93,11 @@ class VersionedTable:
         version = self.latest_version() + 1
         state.write.mode("overwrite").parquet(self._state_path(version))
         if change_rows is not None:
-            (change_rows.withColumn(ch.COMMIT_VERSION, F.lit(version).cast("long"))
-             .write.mode("append").partitionBy(ch.COMMIT_VERSION).parquet(self.changes_path))
+            # A commit that is retried replaces the change rows that its failed attempt left.
+            change_rows.drop(ch.COMMIT_VERSION).write.mode("overwrite") \
+                .parquet(f"{self.changes_path}/{ch.COMMIT_VERSION}={version}")
             if counts is None:
-                got = ch.change_counts(self.changes(version, version)).first()
+                got = ch.change_counts(ch.changes_since(self._all_changes(), version, version)).first()
                 counts = (0, 0, 0) if got is None else (
                     got["num_inserted"], got["num_updated"], got["num_deleted"])
         entry = self.spark.createDataFrame(
