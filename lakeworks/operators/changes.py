@@ -12,6 +12,7 @@ value, and two different source rows for one key are an error.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,6 @@ COMMIT_VERSION = "_commit_version"
 INSERT, DELETE = "insert", "delete"
 PREIMAGE, POSTIMAGE = "update_preimage", "update_postimage"
 
-# Sources up to this many rows are broadcast to the target's tasks, so a large target is scanned
-# in place and never shuffled; larger sources use a shuffled full outer join.
-BROADCAST_SOURCE_ROWS = 200_000
-
 
 class MergeConflict(ValueError):
     """Two different source rows carry the same non-NULL key."""
@@ -34,11 +31,6 @@ def _cond(c) -> Column:
     return F.coalesce(F.expr(c) if isinstance(c, str) else c, F.lit(False))
 
 
-def _fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def delete_where(df: DataFrame, cond) -> DataFrame:
     """Rows for which ``cond`` is not TRUE (a NULL condition keeps the row)."""
     return df.where(~_cond(cond))
@@ -112,8 +104,7 @@ def _prepared_source(target: DataFrame, source: DataFrame, keys: Sequence[str],
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], version: int = 1,
            update_cols: Sequence[str] | None = None, insert_cols: Sequence[str] | None = None,
-           check_conflicts: bool = True,
-           broadcast_rows: int = BROADCAST_SOURCE_ROWS) -> tuple[DataFrame, DataFrame]:
+           check_conflicts: bool = True) -> tuple[DataFrame, DataFrame]:
     """Merge ``source`` into ``target`` by ``keys``.
 
     Matched target rows take the source's values (all columns, or ``update_cols``), NULLs
@@ -124,8 +115,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], version: i
     Returns ``(new_state, changes)``: the merged table and its change rows (``insert`` rows and an
     ``update_preimage``/``update_postimage`` pair per matched row), both lazy.
 
-    A source that fits ``broadcast_rows`` is broadcast, so the target is scanned without a
-    shuffle; otherwise both sides are shuffled on the keys into one full outer join.
+    One full outer join on the keys gives the state and all change rows. Rows with a NULL key match
+    nothing, so they stay out of the join and never meet in one task.
     """
     src = _prepared_source(target, source, keys, update_cols, insert_cols)
     if check_conflicts:
@@ -134,47 +125,25 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], version: i
     upd = list(update_cols) if update_cols is not None else cols
     ins = list(insert_cols) if insert_cols is not None else cols
 
-    s = src.select(*[F.col(c).alias(f"s__{c}") for c in cols]).withColumn("s__present", F.lit(True))
-    t = target.withColumn("t__present", F.lit(True))
-    small = _fits(src, broadcast_rows)
-    cond = _key_match(t, s, keys, "s__")
-
-    def updated_row(prefix_t: str = "", prefix_s: str = "s__") -> list[Column]:
-        return [F.col(f"{prefix_s}{c}").alias(c) if c in upd else F.col(f"{prefix_t}{c}").alias(c)
-                for c in cols]
-
-    def inserted_row() -> list[Column]:
-        return [F.col(f"s__{c}").alias(c) if c in ins
-                else F.lit(None).cast(target.schema[c].dataType).alias(c) for c in cols]
-
-    if small:
-        bs = F.broadcast(s)
-        looked_up = t.join(bs, cond, "left")
-        kept_or_updated = looked_up.select(*[
-            F.when(F.col("s__present"), F.col(f"s__{c}") if c in upd else F.col(c))
-             .otherwise(F.col(c)).alias(c) for c in cols])
-        matched = looked_up.where(F.col("s__present"))
-        matched_keys = target.select(*keys).join(
-            F.broadcast(s.select(*[f"s__{k}" for k in keys])),
-            _key_match(target, s, keys, "s__"), "left_semi").dropDuplicates()
-        mk = matched_keys.select(*[F.col(k).alias(f"m__{k}") for k in keys])
-        new_src = s.join(mk, [s[f"s__{k}"] == mk[f"m__{k}"] for k in keys], "left_anti")
-        inserted = new_src.select(*inserted_row())
-        state = kept_or_updated.unionByName(inserted)
-        pre = matched.select(*[F.col(c) for c in cols])
-        post = matched.select(*updated_row())
-    else:
-        joined = t.join(s, cond, "full")
-        state = joined.select(*[
-            F.when(F.col("s__present") & F.col("t__present"),
-                   F.col(f"s__{c}") if c in upd else F.col(c))
-             .when(F.col("s__present"), F.col(f"s__{c}") if c in ins else F.lit(None))
-             .otherwise(F.col(c)).cast(target.schema[c].dataType).alias(c) for c in cols])
-        matched = joined.where(F.col("s__present") & F.col("t__present"))
-        pre = matched.select(*[F.col(c) for c in cols])
-        post = matched.select(*updated_row())
-        inserted = joined.where(F.col("s__present") & F.col("t__present").isNull()) \
-            .select(*inserted_row())
+    has_key = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    keyed = src.where(has_key)
+    s = keyed.select(*[F.col(c).alias(f"s__{c}") for c in cols]).withColumn("s__present", F.lit(True))
+    t = target.where(has_key).withColumn("t__present", F.lit(True))
+    joined = t.join(s, _key_match(t, s, keys, "s__"), "full")
+    kinds = {c: target.schema[c].dataType for c in cols}
+    state = joined.select(*[
+        F.when(F.col("s__present") & F.col("t__present"), F.col(f"s__{c}") if c in upd else F.col(c))
+         .when(F.col("s__present"), F.col(f"s__{c}") if c in ins else F.lit(None))
+         .otherwise(F.col(c)).cast(kinds[c]).alias(c) for c in cols])
+    keyless = src.where(~has_key).select(*[
+        (F.col(c) if c in ins else F.lit(None)).cast(kinds[c]).alias(c) for c in cols])
+    state = state.unionByName(target.where(~has_key)).unionByName(keyless)
+    matched = joined.where(F.col("s__present") & F.col("t__present"))
+    pre = matched.select(*cols)
+    post = matched.select(*[(F.col(f"s__{c}") if c in upd else F.col(c)).alias(c) for c in cols])
+    inserted = joined.where(F.col("s__present") & F.col("t__present").isNull()).select(*[
+        (F.col(f"s__{c}") if c in ins else F.lit(None)).cast(kinds[c]).alias(c) for c in cols])
+    inserted = inserted.unionByName(keyless)
 
     changes = (_tag(inserted, INSERT, version)
                .unionByName(_tag(pre, PREIMAGE, version))

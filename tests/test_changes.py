@@ -34,15 +34,30 @@ def test_version_walkthrough(spark):
         assert_same_rows(spark_rows(replayed), spark_rows(table.as_of(v)))
 
 
+def test_retried_commit_gives_each_change_row_once(spark, monkeypatch):
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'test-retry')}/t", ["addr_state"])
+    table.create(spark.createDataFrame([("CA", 1), ("IA", 2)], SCHEMA))
+
+    def crash(*args):
+        raise RuntimeError("lost after the change rows were written")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ch, "change_counts", crash)
+        with pytest.raises(RuntimeError):
+            table.delete(F.col("addr_state") == "IA")
+    assert table.changes().count() == 0  # not committed, so not visible
+    table.delete(F.col("addr_state") == "IA")
+    assert table.changes().count() == 1
+
+
 def test_upsert_semantics(spark):
     schema = "k long, v string"
     target = spark.createDataFrame([(1, "a"), (2, "b")], schema)
     source = spark.createDataFrame([(2, None), (3, "c"), (None, "n"), (None, "n"), (3, "c")], schema)
-    for rows in (1, 10_000):
-        state, changes = ch.upsert(target, source, ["k"], broadcast_rows=rows)
-        assert_same_rows(spark_rows(state), [(1, "a"), (2, None), (3, "c"), (None, "n")])
-        kinds = sorted(r[0] for r in changes.select("_change_type").collect())
-        assert kinds == ["insert", "insert", "update_postimage", "update_preimage"]
+    state, changes = ch.upsert(target, source, ["k"])
+    assert_same_rows(spark_rows(state), [(1, "a"), (2, None), (3, "c"), (None, "n")])
+    kinds = sorted(r[0] for r in changes.select("_change_type").collect())
+    assert kinds == ["insert", "insert", "update_postimage", "update_preimage"]
     again, _ = ch.upsert(state, source, ["k"])
     assert again.where("k IS NOT NULL").exceptAll(state.where("k IS NOT NULL")).count() == 0
 
