@@ -18,36 +18,21 @@ from lakeworks.sinks.files import organized_by
 ZORDER_BITS = 8
 
 
-def order_key(df: DataFrame, col: str) -> "F.Column":
-    """A double that sorts like ``col``: numbers as they are, dates and times as day or
-    microsecond counts, text by its first six UTF-8 bytes (exact order up to that prefix)."""
-    dtype = df.schema[col].dataType.typeName()
-    c = F.col(col)
-    if dtype == "date":
-        return F.unix_date(c).cast("double")
-    if dtype.startswith("timestamp"):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if dtype in ("string", "binary"):
-        raw = F.encode(c, "UTF-8") if dtype == "string" else c
-        hexed = F.rpad(F.hex(F.substring(raw, 1, 6)), 12, "0")
-        return F.conv(hexed, 16, 10).cast("double")
-    return c.cast("double")
+SAMPLED = 64
 
 
 def _bucket(df: DataFrame, col: str, buckets: int) -> "F.Column":
-    """An order-preserving bucket number in ``[0, buckets)`` from sampled quantile boundaries.
+    """An order-preserving bucket number in ``[0, buckets)`` of any sortable column.
 
-    Boundaries come from ``approxQuantile`` (a small sketch per task, merged once), so only
-    ``buckets - 1`` numbers reach the driver whatever the table size.
+    Boundaries are whole values taken from a random sample of ``SAMPLED`` rows per bucket, so buckets
+    hold about equally many rows, and the driver gets as few values whatever the table size.
     """
-    key = order_key(df, col)
-    probs = [i / buckets for i in range(1, buckets)]
-    keyed = df.select(key.alias("__k"))
-    bounds = sorted(set(b for b in keyed.approxQuantile("__k", probs, 0.01) if b is not None))
+    drawn = df.select(col).where(F.col(col).isNotNull()).orderBy(F.rand(17)).limit(SAMPLED * buckets)
+    values = sorted(r[0] for r in drawn.collect())
+    bounds = sorted({values[i * len(values) // buckets] for i in range(1, buckets)}) if values else []
     if not bounds:
         return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.coalesce(F.size(F.filter(arr, lambda b: b < key)), F.lit(0))
+    return F.coalesce(F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b < F.col(col))), F.lit(0))
 
 
 def zorder_value(df: DataFrame, cols: Sequence[str], bits: int = ZORDER_BITS) -> "F.Column":

@@ -27,8 +27,12 @@ def export_csv(df: DataFrame, path: str, files: int | None = None, header: bool
 
 
 def read_csv_text(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Read CSV written by ``export_csv`` with every column as a string."""
-    return spark.read.options(**CSV_OPTIONS).option("header", header).csv(path)
+    """Read CSV written by ``export_csv`` with every column as a string.
+
+    NULL was written as nothing and an empty string as two quotes; a null mark that no value has keeps
+    them apart.
+    """
+    return spark.read.options(**CSV_OPTIONS).option("nullValue", "\ue000").option("header", header).csv(path)
 
 
 def organized_by(df: DataFrame, cols: list[str], partitions: int | None = None) -> DataFrame:

@@ -99,6 +99,22 @@ def test_sample_is_seeded_contained_and_balanced(spark):
     share = a.where("g = 'A'").count() / 5_000
     assert abs(share - 0.3) < 0.02
     assert sample_n(df.limit(10), 100, 1).count() == 10
+    assert a.exceptAll(sample_n(df.repartition(13), 5_000, 7)).count() == 0
+
+
+def test_csv_export_keeps_empty_strings_and_nulls_apart(spark):
+    from lakeworks.session import new_run_dir
+    from lakeworks.sinks.files import export_csv, read_csv_text
+    df = spark.createDataFrame([("a", ""), ("b", None), ("c", "x")], "k string, v string")
+    path = f"{new_run_dir(spark, 'test-csv')}/t"
+    export_csv(df, path)
+    assert {tuple(r) for r in read_csv_text(spark, path).collect()} == {("a", ""), ("b", None), ("c", "x")}
+
+
+def test_zorder_tells_texts_with_a_common_beginning_apart(spark):
+    from lakeworks.operators.layout import zorder_value
+    df = spark.range(260).select(F.format_string("BRAND-%02d", F.col("id") % 26).alias("brand"))
+    assert df.select(zorder_value(df, ["brand"]).alias("z")).distinct().count() > 20
 
 
 def test_date_helpers(spark):
