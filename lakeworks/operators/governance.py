@@ -91,7 +91,7 @@ def effective_access(grants: DataFrame, memberships: DataFrame, securables: Data
 
     tables = securables.where(F.col("securable_type").isin("TABLE", "VIEW")).select(
         F.col("full_name").alias("table_name"),
-        F.concat_ws(".", "catalog_name", "schema_name").alias("schema_full"), "catalog_name")
+        F.concat("catalog_name", F.lit("."), "schema_name").alias("schema_full"), "catalog_name")
     on_tables = eff.where(F.col("privilege").isin(*TABLE_PRIVILEGES)).join(
         tables, eff["securable_name"] == tables["table_name"], "inner")
     usage = eff.where(F.col("privilege") == USAGE).select(

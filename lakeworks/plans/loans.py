@@ -112,11 +112,11 @@ def literal_view_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the scenario's literal rows as view ``merge_table`` and count loans per state."""
     from lakeworks.sources.files import register_view
     register_view(spark, SCENARIO_MERGE_ROWS, "merge_table", "addr_state string, count bigint")
-    loans_frame(spark, tables_dir).createOrReplaceTempView("loans_for_view")
+    (loans_frame(spark, tables_dir).groupBy("addr_state").agg(F.count("addr_state").alias("loans_rows"))
+     .createOrReplaceTempView("loans_per_state"))
     return spark.sql("""
-        SELECT m.addr_state, m.count, count(l.addr_state) AS loans_rows
-        FROM merge_table m LEFT JOIN loans_for_view l ON m.addr_state = l.addr_state
-        GROUP BY m.addr_state, m.count""")
+        SELECT m.addr_state, m.count, coalesce(l.loans_rows, 0) AS loans_rows
+        FROM merge_table m LEFT JOIN loans_per_state l ON m.addr_state = l.addr_state""")
 
 
 def loans_per_valid_state(spark: SparkSession, tables_dir: str) -> DataFrame:

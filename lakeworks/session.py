@@ -13,8 +13,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC day boundaries; adaptive execution that coalesces small
-# shuffle partitions and splits skewed join partitions at runtime; and no web UI.
 # Streaming state kept in RocksDB, off the JVM heap: the stream-stream join and the per-day totals
 # keep state without a watermark, so on a cluster it grows with the data and should not live on
 # the heap. It must be chosen before a query's first checkpoint is written.
@@ -23,6 +21,8 @@ ROCKSDB_STATE_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Settings every job relies on: UTC day boundaries; adaptive execution that coalesces small
+# shuffle partitions and splits skewed join partitions at runtime; and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -76,7 +76,6 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="lakeworks-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
@@ -105,6 +104,12 @@ def load(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the cluster file system (any Hadoop-supported scheme)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the cluster file system (any Hadoop-supported scheme)."""
     jvm = spark.sparkContext._jvm

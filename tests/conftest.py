@@ -26,7 +26,6 @@ def spark():
             or session.sparkContext.getCheckpointDir()):
         scratch = tempfile.mkdtemp(prefix="lakeworks-tests-")
         session.sparkContext.setCheckpointDir(scratch)
-        session.conf.set("spark.checkpoint.dir", scratch)
     yield session
     session.stop()
 
