@@ -42,13 +42,12 @@ def components(edges: DataFrame) -> DataFrame:
 
     Returns (id, component) for every node that is not the smallest of its group; ``component``
     is the smallest node id. Alternates two steps that move each node's edges to its smallest
-    neighbour until only stars remain. A node with very many edges is reduced before the shuffle
+    neighbour until only stars remain: no node but a smallest one has a second edge. A node with very many edges is reduced before the shuffle
     and joined with one row, so it never has to fit into one task.
     """
     found = staged(
         edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct(), "edges")
-    before = None
     while True:
         both = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
@@ -60,10 +59,12 @@ def components(edges: DataFrame) -> DataFrame:
                  .select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .unionByName(smallest.withColumnRenamed("m", "b")).distinct())
         found = staged(small, "small_star")
-        state = found.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before:
+        ends = found.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("child")),
+                                              F.struct(F.col("b").alias("id"), F.lit(0).alias("child"))))
+                            .alias("end")).select("end.*")
+        if (ends.groupBy("id").agg(F.max("child").alias("child"), F.count("*").alias("edges"))
+                .where("child = 1 AND edges > 1").isEmpty()):
             return found.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        before = state
 
 
 def smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -89,36 +90,41 @@ def linked_groups(spark: SparkSession, entries: DataFrame,
     that still hold several groups, the rows outside the pivot's group and all rows, both with
     (id, bucket, component), and returns links (a, b) that join up every pair of them that links.
 
-    Returns (id, component) as ``components`` does.
+    Until then, ids carry the name of a group they are known to belong to; a group may have several
+    names, which only costs comparisons. Returns (id, component) as ``components`` does.
     """
     links = spark.createDataFrame([], "a long, b long")
-    groups = spark.createDataFrame([], "id long, component long")
+    entries = entries.select("id", "bucket", F.col("id").alias("component"))
     turn, productive = 0, True
     while True:
-        labelled = (entries.join(groups, "id", "left")
-                    .withColumn("component", F.coalesce("component", "id")))
         order = F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), "id", "component")
-        pivots = (labelled.groupBy("bucket")
+        pivots = (entries.groupBy("bucket")
                   .agg(F.min(order).alias("p"), F.min("component").alias("lo"),
                        F.max("component").alias("hi"))
-                  .where("lo != hi")
-                  .select("bucket", F.col("p.id").alias("pivot"),
-                          F.col("p.component").alias("pivot_component")))
-        entries = labelled.join(pivots, "bucket")
-        entries = staged(entries, "open_buckets")
-        apart = entries.where("component != pivot_component")
+                  .where("lo != hi").select("bucket", "p"))
+        entries = staged(entries.join(pivots, "bucket"), "open_buckets")
+        apart = entries.where("component != p.component")
+        entries = entries.drop("p")
         if not productive:
-            last = staged(compare(apart, entries).select("a", "b"), "links")
+            last = staged(compare(apart.drop("p"), entries).select("a", "b"), "links")
             return components(links.unionByName(last))
-        pairs = staged(apart.groupBy(F.col("id").alias("a")).agg(F.min("pivot").alias("b")), "pairs")
+        pairs = staged(apart.groupBy(F.col("id").alias("a")).agg(F.min(F.struct(
+            F.col("p.id").alias("b"), F.col("p.component").alias("other"), "component")).alias("p"))
+            .select("a", "p.*"), "pairs")
         tested = pairs.count()
         if not tested:
-            return groups
-        confirmed = staged(confirm(pairs).select("a", "b"), "links")
+            return components(links)
+        confirmed = staged(confirm(pairs.select("a", "b")).select("a", "b"), "links")
         n_new = confirmed.count()
         if n_new:
             links = links.unionByName(confirmed)
-            groups = components(links)
-        entries = entries.select("id", "bucket")
+            merged = (pairs.join(confirmed, ["a", "b"])
+                      .groupBy(F.greatest("component", "other").alias("component"))
+                      .agg(F.min(F.least("component", "other")).alias("new")))
+            further = merged.select(F.col("component").alias("new"), F.col("new").alias("newer"))
+            renamed = staged(merged.join(further, "new", "left")
+                             .select("component", F.coalesce("newer", "new").alias("new")), "renamed")
+            entries = (entries.join(renamed, "component", "left")
+                       .select("id", "bucket", F.coalesce("new", "component").alias("component")))
         productive = n_new >= tested / 10
         turn += 1
