@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import date_key, day_scoped_key, key_out_of_bound
 from lakeworks.functions.prices import gross_price, gross_price_direct, net_price
-from lakeworks.operators.quality import drop_violations, expect
-from lakeworks.session import load
+from lakeworks.operators.quality import drop_violations
+from lakeworks.session import load, new_run_dir
+from lakeworks.sinks.tables import write_with_report
 
 # The seven source tables that the nightly job stages, dimensions first.
 SOURCE_DIMENSIONS = ("region", "nation", "customer", "supplier", "part")
@@ -61,31 +62,19 @@ def apply_hints(df: DataFrame, hints: str) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 # Staging
 # --------------------------------------------------------------------------------------------
-# Staged tables bucketed on the order key, so the order-line join reads co-located buckets.
-ORDER_KEY_BUCKETS = {"orders": "o_orderkey", "lineitem": "l_orderkey"}
-
-
 def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str,
-                 parallel: bool = True, bucket_keys: dict[str, str] | None = None,
-                 buckets: int | None = None) -> DataFrame:
+                 parallel: bool = True) -> DataFrame:
     """Copy each table to ``<database>.<name>_stg``, replacing earlier copies.
 
-    Dimension and fact copies are independent, so they run as concurrent Spark jobs. Tables named
-    in ``bucket_keys`` are stored in ``buckets`` buckets on that key, so later joins and
-    aggregations on it need no shuffle. Returns ``source_table``, ``staged_table`` and
-    ``row_count`` read back from the staged copies.
+    Dimension and fact copies are independent, so they run as concurrent Spark jobs. Returns
+    ``source_table``, ``staged_table`` and ``row_count`` read back from the staged copies.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    bucket_keys = bucket_keys or {}
-    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def copy(names: Sequence[str]) -> None:
         for name in names:
             if name in tables:
-                writer = tables[name].write.mode("overwrite").format("parquet")
-                if name in bucket_keys:
-                    writer = writer.bucketBy(n_buckets, bucket_keys[name])
-                writer.saveAsTable(f"{database}.{name}_stg")
+                tables[name].write.mode("overwrite").format("parquet").saveAsTable(f"{database}.{name}_stg")
 
     dims = [n for n in tables if n not in SOURCE_FACTS]
     facts = [n for n in tables if n in SOURCE_FACTS]
@@ -230,17 +219,10 @@ def sales_by_region_segment_from_fact(fact: DataFrame, customer: DataFrame, nati
 # --------------------------------------------------------------------------------------------
 # Dimensions
 # --------------------------------------------------------------------------------------------
+# Counted when the part dimension (every part row unchanged) is written, never enforced.
 PART_RULES = {"valid_partkey": "p_partkey IS NOT NULL"}
 
 
-def part_dim(part: DataFrame):
-    """Every part row unchanged; ``valid_partkey`` is counted, never enforced.
-
-    Returns ``(rows, observation)``; the observation holds passed/failed counts after an action.
-    """
-    return expect(part, PART_RULES, "part_dim")
-
-
 def customer_dim(customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """One wide row per customer row: customer columns, then nation, then region columns.
 
@@ -314,7 +296,7 @@ def _fact_by_day_part(fact: DataFrame) -> DataFrame:
 def sales_by_brand(fact: DataFrame, part: DataFrame) -> DataFrame:
     """Extended price and quantity per day, brand and part type over lines whose part exists.
 
-    Groups whose total price is not above 0 (or NULL) are dropped; ``dropped_groups`` counts them.
+    ``TOTAL_PRICE_RULES`` hold for the groups that the stored table keeps.
     """
     daily = _fact_by_day_part(fact)
     p = part.select("p_partkey", "p_brand", "p_type")
@@ -337,11 +319,9 @@ def sales_by_manufacturer(fact: DataFrame, part: DataFrame) -> DataFrame:
     ).agg(F.sum("price").alias("total_price"), F.sum("qty").alias("total_quantity"))
 
 
-def keep_positive_totals(totals: DataFrame):
-    """Apply ``valid_total_price``: returns ``(kept_rows, dropped_count_frame)``."""
-    ok = F.coalesce(F.col("total_price") > 0, F.lit(False))
-    return drop_violations(totals, TOTAL_PRICE_RULES), totals.agg(
-        F.count_if(~ok).alias("dropped_groups"))
+def keep_positive_totals(totals: DataFrame) -> DataFrame:
+    """The groups whose total price is above 0."""
+    return drop_violations(totals, TOTAL_PRICE_RULES)
 
 
 # --------------------------------------------------------------------------------------------
@@ -419,15 +399,13 @@ def landing_fact_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_by_brand_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept, _ = keep_positive_totals(sales_by_brand(landing_fact_frame(spark, tables_dir),
-                                                  load(spark, tables_dir, "part_stg")))
-    return kept
+    return keep_positive_totals(sales_by_brand(landing_fact_frame(spark, tables_dir),
+                                               load(spark, tables_dir, "part_stg")))
 
 
 def sales_by_manufacturer_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept, _ = keep_positive_totals(sales_by_manufacturer(landing_fact_frame(spark, tables_dir),
-                                                         load(spark, tables_dir, "part_stg")))
-    return kept
+    return keep_positive_totals(sales_by_manufacturer(landing_fact_frame(spark, tables_dir),
+                                                      load(spark, tables_dir, "part_stg")))
 
 
 def reconcile_landed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,16 +424,16 @@ def first_n_order_keys(spark: SparkSession, tables_dir: str, n: int = 1000) -> D
 # Jobs that write tables
 # --------------------------------------------------------------------------------------------
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    from lakeworks.session import new_run_dir
     path = f"{new_run_dir(spark, name)}/{name}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def part_dim_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write table ``part_dim`` (every staged part) and record the ``valid_partkey`` counts."""
-    rows, _ = part_dim(load(spark, tables_dir, "part_stg"))
-    return _write_and_read(spark, rows, "part_dim")
+    """Write table ``part_dim`` (every staged part) and a report of ``valid_partkey`` beside it."""
+    run = new_run_dir(spark, "part_dim")
+    return write_with_report(load(spark, tables_dir, "part_stg"), PART_RULES, f"{run}/part_dim",
+                             f"{run}/rule_report")
 
 
 def customer_dim_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -467,12 +445,20 @@ def date_dim_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_by_brand_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _write_and_read(spark, sales_by_brand_frame(spark, tables_dir), "orders_brand_aggregated")
+    """Write table ``orders_brand_aggregated`` and a report of the groups that its rule dropped."""
+    run = new_run_dir(spark, "brand-sales")
+    totals = sales_by_brand(landing_fact_frame(spark, tables_dir), load(spark, tables_dir, "part_stg"))
+    return write_with_report(totals, TOTAL_PRICE_RULES, f"{run}/orders_brand_aggregated",
+                             f"{run}/rule_report", drop=True)
 
 
 def sales_by_manufacturer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _write_and_read(spark, sales_by_manufacturer_frame(spark, tables_dir),
-                           "orders_mfgr_aggregated")
+    """Write table ``orders_mfgr_aggregated`` and a report of the groups that its rule dropped."""
+    run = new_run_dir(spark, "manufacturer-sales")
+    totals = sales_by_manufacturer(landing_fact_frame(spark, tables_dir),
+                                   load(spark, tables_dir, "part_stg"))
+    return write_with_report(totals, TOTAL_PRICE_RULES, f"{run}/orders_mfgr_aggregated",
+                             f"{run}/rule_report", drop=True)
 
 
 def source_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -481,7 +467,7 @@ def source_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def stage_source_tables(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Copy the seven source tables to ``<name>_stg`` in a staging database."""
-    from lakeworks.session import new_run_dir, run_database
+    from lakeworks.session import run_database
     db = database or run_database(spark, new_run_dir(spark, "staging"), "staging")
     return stage_tables(spark, source_tables(spark, tables_dir), db)
 
@@ -490,18 +476,13 @@ def retail_batch_job(spark: SparkSession, tables_dir: str, database: str | None
     """Nightly job: stage sources, write the order-line fact, then the region/segment report.
 
     Steps run in dependency order and each writes a table; a failing step stops the job and leaves
-    the tables written so far. Orders and lines are staged in the same number of buckets on the
-    order key and the fact is written bucketed on it too, so neither the order-line join nor the
-    report's per-order aggregation shuffles the largest tables.
+    the tables written so far. Adaptive execution sizes the order-line join and splits a hot order key.
     """
-    from lakeworks.session import new_run_dir, run_database
+    from lakeworks.session import run_database
     db = database or run_database(spark, new_run_dir(spark, "retail-job"), "retail")
-    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stage_tables(spark, source_tables(spark, tables_dir), db, bucket_keys=ORDER_KEY_BUCKETS,
-                 buckets=n_buckets).collect()
+    stage_tables(spark, source_tables(spark, tables_dir), db).collect()
     fact = order_line_fact(spark.table(f"{db}.orders_stg"), spark.table(f"{db}.lineitem_stg"))
-    fact.write.mode("overwrite").format("parquet").bucketBy(n_buckets, "ol_orderkey") \
-        .saveAsTable(f"{db}.orders_lineitem_fct")
+    fact.write.mode("overwrite").format("parquet").saveAsTable(f"{db}.orders_lineitem_fct")
     report = sales_by_region_segment_from_fact(
         spark.table(f"{db}.orders_lineitem_fct"), spark.table(f"{db}.customer_stg"),
         spark.table(f"{db}.nation_stg"), spark.table(f"{db}.region_stg"))

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeworks.operators.layout import cluster
 from lakeworks.plans import retail
+from lakeworks.sinks.tables import write_with_report
 from lakeworks.sources.ingest import run_to_end, stream_files
 
 
@@ -91,27 +92,22 @@ def land_batch(spark: SparkSession, orders_root: str, lines_root: str,
 
 
 def refresh_products(spark: SparkSession, paths: RetailStreamPaths, part: DataFrame,
-                     customer: DataFrame, nation: DataFrame, region: DataFrame) -> dict:
+                     customer: DataFrame, nation: DataFrame, region: DataFrame) -> None:
     """Rebuild the dimensions and both sales aggregates from the current fact.
 
-    Each table is written to its own location, replacing the previous contents. Returns the rule
-    counts: ``valid_partkey`` on parts and dropped groups of ``valid_total_price``.
+    Each table is written to its own location, replacing the previous contents. Passed and failed
+    counts of ``valid_partkey`` and ``valid_total_price`` are stored as ``<table>_rules``.
     """
     fact = spark.read.parquet(paths.table(FACT))
-    parts, observed = retail.part_dim(part)
-    parts.write.mode("overwrite").parquet(paths.table("part_dim"))
+    write_with_report(part, retail.PART_RULES, paths.table("part_dim"), paths.table("part_dim_rules"))
     retail.customer_dim(customer, nation, region).write.mode("overwrite") \
         .parquet(paths.table("customer_nation_region_dim"))
     orders = spark.read.parquet(paths.table(ORDERS_LANDING))
     retail.date_dim(orders).write.mode("overwrite").parquet(paths.table("date_dim"))
-    dropped = {}
     for name, build in (("orders_brand_aggregated", retail.sales_by_brand),
                         ("orders_mfgr_aggregated", retail.sales_by_manufacturer)):
-        totals = build(fact, part)
-        kept, bad = retail.keep_positive_totals(totals)
-        kept.write.mode("overwrite").parquet(paths.table(name))
-        dropped[name] = bad.first()["dropped_groups"]
-    return {"valid_partkey": observed.get if observed else None, "valid_total_price": dropped}
+        write_with_report(build(fact, part), retail.TOTAL_PRICE_RULES, paths.table(name),
+                          paths.table(f"{name}_rules"), drop=True)
 
 
 def cluster_fact(spark: SparkSession, paths: RetailStreamPaths, files: int | None = None) -> str:

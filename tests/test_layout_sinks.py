@@ -152,3 +152,15 @@ def test_exports_match_reference_sql(spark, request, where):
                        tables)
     assert_matches_sql(layout.daily_order_snapshots(spark, tables),
                        layout_sql.DAILY_ORDER_SNAPSHOTS_SQL, tables)
+
+
+def test_line_snapshots_lie_in_one_folder_per_day(spark, sf001):
+    from lakeworks.plans import layout
+
+    lines = load(spark, sf001, "lineitem")
+    snap = layout.daily_line_snapshots(spark, sf001, "2022-01-30", "2022-02-02")
+    folders = {path.rsplit("/", 2)[1] for path in snap.inputFiles()}
+    assert folders == {"20220130", "20220131", "20220201"}
+    back = snap.where("snapshot_day = '2022-02-01'").drop("snapshot_day")
+    back = back.withColumn("l_orderkey", F.col("l_orderkey") - 20220201 * 100_000_000)
+    assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0

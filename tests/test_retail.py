@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rowcompare import assert_matches_sql, assert_same_rows, spark_rows
 from lakeworks.plans import retail, retail_sql
+from lakeworks.session import new_run_dir
+from lakeworks.sinks.tables import write_with_report
 
 
 @pytest.mark.parametrize("fn,sql", [
@@ -72,11 +74,13 @@ def test_brand_and_manufacturer_edges(spark):
         "ol_quantity float")
     part = spark.createDataFrame([(1, "MFGR-1", "BRAND-11", "A B C")],
                                  "p_partkey long, p_mfgr string, p_brand string, p_type string")
-    brand, dropped = retail.keep_positive_totals(retail.sales_by_brand(fact, part))
+    run = new_run_dir(spark, "test-brand")
+    brand = write_with_report(retail.sales_by_brand(fact, part), retail.TOTAL_PRICE_RULES,
+                              f"{run}/sales", f"{run}/rules", drop=True)
     assert spark_rows(brand.select("ol_orderdatekey", "brand", "total_price")) == \
         [(20240101, "BRAND-11", 5.0)]
-    assert dropped.first()[0] == 1
-    mfgr, _ = retail.keep_positive_totals(retail.sales_by_manufacturer(fact, part))
+    assert spark_rows(spark.read.parquet(f"{run}/rules")) == [("valid_total_price", 1, 1)]
+    mfgr = retail.keep_positive_totals(retail.sales_by_manufacturer(fact, part))
     assert_same_rows(spark_rows(mfgr.select("mfgr", "total_price")),
                      [("MFGR-1", 5.0), (None, 7.0)])
 
