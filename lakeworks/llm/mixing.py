@@ -2,7 +2,8 @@
 
 Tokens are summed per source, language and topic. Iterative proportional fitting scales these cells to
 one target margin after another until all hold. The scale of a cell gives the probability with which
-its documents are drawn.
+its documents are drawn. Small cells that lack tokens for their target are kept whole and do not hold
+back the others.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ TOPICS = {"legal": r"(?i)licen[sc]e|copyright|warranty", "contact": r"@[\w-]+\.|
 # Targets are present shares to these powers: 1 keeps a margin's mix, 0 makes its shares equal.
 EVENNESS = {"source": 0.85, "lang": 0.85, "topic": 1.0}
 TOLERANCE, MAX_SWEEPS = 1e-3, 30
+SHORT = 0.01  # share of all tokens that cells too small for their target may hold together
 
 
 def topic_of(text: Column) -> Column:
@@ -67,23 +69,41 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     return raked.drop("off")
 
 
+def full_scale(cells: DataFrame) -> float:
+    """The ratio of wanted to present tokens from which on cells (tokens, ratio) are kept whole.
+
+    The cells above it hold at most ``SHORT`` of all tokens. Ratios are summed up in steps of about a
+    hundredth, so what is collected does not grow with the number of cells.
+    """
+    steps = (cells.groupBy(F.floor(F.log2("ratio") * 64).alias("step"))
+             .agg(F.sum("tokens").alias("tokens"), F.max("ratio").alias("ratio")).collect())
+    left = SHORT * sum(s.tokens for s in steps)
+    for step in sorted(steps, key=lambda s: -s.ratio):
+        left -= step.tokens
+        if left < 0:
+            return step.ratio
+    return 1.0
+
+
 def mix(docs: DataFrame, powers: Mapping[str, float] = EVENNESS, seed: int = 11) -> DataFrame:
     """Draw documents so that their tokens meet the target shares.
 
     ``docs`` needs doc_id, text, source and lang. Returns the drawn rows with all their columns as
-    ``document``, and source, lang, topic and probability. The most wanted cell is kept whole and all
-    others in proportion, so the expected shares are exact. Null sources and languages are a category
-    of their own. Texts without words weigh nothing and are drawn like the rest of their cell; a cell
-    of such texts alone is left out. A draw depends on id, text and seed only: it repeats, and equal
-    rows go together.
+    ``document``, and source, lang, topic, probability and reached. The most wanted of the large cells
+    is kept whole and all others in proportion, so their expected shares are exact among each other.
+    Small cells that are wanted even more are kept whole too and fall short: ``reached`` is the part of
+    its target that a cell can give, else 1. Null sources and languages are a category of their own.
+    Texts without words weigh nothing and are drawn like the rest of their cell; a cell of such texts
+    alone is left out. A draw depends on id, text and seed only: it repeats, and equal rows go together.
     """
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
     cells = staged(docs.select(*_cell(docs), words.alias("n")).groupBy(*MARGINS)
                    .agg(F.sum("n").alias("tokens")), "cells")
     raked = rake(cells, {m: even_targets(cells, m, powers[m]) for m in MARGINS})
-    ratio = raked.select(*MARGINS, (F.col("weight") / F.col("tokens")).alias("ratio"))
-    most = ratio.agg(F.max("ratio")).first()[0] or 1.0
-    chances = staged(ratio.select(*MARGINS, (F.col("ratio") / most).alias("probability")), "chances")
+    ratio = raked.select(*MARGINS, "tokens", (F.col("weight") / F.col("tokens")).alias("ratio"))
+    wanted = F.col("ratio") / full_scale(ratio)
+    chances = staged(ratio.select(*MARGINS, F.least(wanted, F.lit(1.0)).alias("probability"),
+                                  F.least(1 / wanted, F.lit(1.0)).alias("reached")), "chances")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_key("doc_id", "text")), 11) / float(1 << 53)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
                        *_cell(docs), draw.alias("draw"))
@@ -91,5 +111,6 @@ def mix(docs: DataFrame, powers: Mapping[str, float] = EVENNESS, seed: int = 11)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents drawn from the whole table, with their cell and probability."""
-    return mix(load(spark, tables_dir, "documents")).select("document.doc_id", *MARGINS, "probability")
+    """The documents drawn from the whole table, with their cell, probability and reached part of its target."""
+    return (mix(load(spark, tables_dir, "documents"))
+            .select("document.doc_id", *MARGINS, "probability", "reached"))

@@ -214,6 +214,15 @@ def test_mix_reaches_targets(spark):
     assert abs(sum(n for (_, lang), n in share.items() if lang == "en") / total - 0.5) < 0.08
 
 
+def test_one_stray_language_does_not_thin_out_the_mix(spark):
+    rows = [(i, "five words in every text", "abcd"[i % 4], "s", 1, "x") for i in range(4000)]
+    common = mixing.mix(spark.createDataFrame(rows, DOCS)).count()
+    stray = mixing.mix(spark.createDataFrame([*rows, (4000, "five words in every text", None, "s", 1, "x")], DOCS))
+    assert stray.count() >= common
+    short = stray.where("reached < 1").collect()
+    assert [(r.lang, r.probability) for r in short] == [("(none)", 1.0)] and short[0].reached < 0.5
+
+
 def test_operators_accept_empty_tables(spark):
     docs = made_up_docs(spark, [(0, "x")]).where("false")
     bench = spark.createDataFrame([], "item_id long, text string")
