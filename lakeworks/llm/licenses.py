@@ -1,15 +1,17 @@
 """License notices in documents: named phrases, and blocks that hold most of a notice's words.
 
-Blocks (lines) are matched with notice templates by an exact set-similarity join. Words are ordered
-from rare to frequent over the whole corpus. A block that holds at least the threshold share of a
-template's words must hold one of the template's first, rarest words; blocks too short, or where too
-few words can follow the first common one, are passed over; the rest are compared in full.
+Blocks are lines, and windows of consecutive words that run across line breaks, as notices are often
+wrapped. They are matched with notice templates by an exact set-similarity join. Words are ordered from
+rare to frequent over the whole corpus. A block that holds at least the threshold share of a template's
+words must hold one of the template's first, rarest words; texts and blocks too short are passed over;
+the rest are compared in full.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
+from itertools import chain
 from math import ceil
 
 import pyarrow as pa
@@ -52,6 +54,22 @@ def phrase_places(words: list[str], phrase: list[str]) -> list[int]:
         return found
 
 
+def most_in_window(places: list[tuple[int, str]], length: int) -> int:
+    """The most distinct words within ``length`` consecutive places, given (place, word) in order."""
+    inside: dict[str, int] = {}
+    start = most = 0
+    for place, word in places:
+        inside[word] = inside.get(word, 0) + 1
+        while places[start][0] <= place - length:
+            first = places[start][1]
+            inside[first] -= 1
+            if not inside[first]:
+                del inside[first]
+            start += 1
+        most = max(most, len(inside))
+    return most
+
+
 def word_frequencies(docs: DataFrame, words: list[str]) -> dict[str, int]:
     """In how many lines of all documents each of the given words stands."""
     pattern = r"(?<![^\x00-\x2F\x3A-\x60\x7B-\x7F])(?:" + "|".join(words) + r")(?![^\x00-\x2F\x3A-\x60\x7B-\x7F])"
@@ -61,10 +79,10 @@ def word_frequencies(docs: DataFrame, words: list[str]) -> dict[str, int]:
     return {w: n for w, n in hits.groupBy("word").count().collect()}  # at most one row per given word
 
 
-def _match(templates: list[tuple[str, list[str]]], phrases: Mapping[str, str], threshold: float):
+def _match(templates: list[tuple[str, list[str], int]], phrases: Mapping[str, str], threshold: float):
     phrase_words = [(words_of(p), label) for p, label in phrases.items()]
     firsts: dict[str, list[tuple[int, int]]] = {}
-    for t, (_, words) in enumerate(templates):
+    for t, (_, words, _) in enumerate(templates):
         for place, word in enumerate(words[:len(words) - ceil(threshold * len(words)) + 1]):
             firsts.setdefault(word, []).append((t, place))
 
@@ -74,7 +92,7 @@ def _match(templates: list[tuple[str, list[str]]], phrases: Mapping[str, str], t
             block = set(words_of(line))
             seen = set()
             for t, place in sorted(x for word in block & firsts.keys() for x in firsts[word]):
-                label, words = templates[t]
+                label, words, _ = templates[t]
                 need = ceil(threshold * len(words))
                 if t in seen or len(block) < need or len(words) - place < need:
                     continue
@@ -83,6 +101,17 @@ def _match(templates: list[tuple[str, list[str]]], phrases: Mapping[str, str], t
                 if common >= need:
                     yield label, common / len(words)
 
+    def windows(text: list[str], known: set[str]) -> Iterator[tuple[str, float]]:
+        """Labels of the templates that windows of the text hold, and the share of their words."""
+        for t in {t for word in known & firsts.keys() for t, _ in firsts[word]}:
+            label, words, length = templates[t]
+            need = ceil(threshold * len(words))
+            wanted = known.intersection(words)
+            if len(wanted) >= need:
+                common = most_in_window([(i, w) for i, w in enumerate(text) if w in wanted], length)
+                if common >= need:
+                    yield label, common / len(words)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -97,7 +126,7 @@ def _match(templates: list[tuple[str, list[str]]], phrases: Mapping[str, str], t
                         base.add(label)
                 labels = set(base)
                 if not known.isdisjoint(firsts):
-                    for label, share in blocks(text):
+                    for label, share in chain(blocks(text), windows(words, known)):
                         labels.add(label)
                         score = max(score, share)
                 out.append({"doc_id": doc_id, "n_words": len(words), "n_base": len(places),
@@ -122,14 +151,16 @@ def license_scan(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES,
     row: doc_id, n_words, n_base (places of all phrases), first_word and last_word (smallest and
     largest such place in words from 0, else null), base_labels (of phrases), labels (of templates
     too; both distinct, sorted and joined by commas) and score (the largest share of a template's
-    words in one line, if at least ``threshold``; else 0). Null texts count as empty.
+    words in one line or window, if at least ``threshold``; else 0). A window is as long as the template
+    and a share of 1 - ``threshold`` of other words. Null texts count as empty.
 
     Templates and phrases are a stated set of at most a few thousand entries and travel with the task.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = [(label, set(words_of(t))) for t, label in templates.items()]
-    count = word_frequencies(docs, sorted(set().union(*(words for _, words in sets))))
-    ordered = [(label, sorted(words, key=lambda w: (count.get(w, 0), w))) for label, words in sets if words]
+    lists = [(label, words_of(t)) for t, label in templates.items()]
+    count = word_frequencies(docs, sorted(set().union(*(words for _, words in lists))))
+    ordered = [(label, sorted(set(words), key=lambda w: (count.get(w, 0), w)), ceil(len(words) / threshold))
+               for label, words in lists if words]
     return docs.mapInArrow(_match(ordered, phrases, threshold),
                            "doc_id long, n_words long, n_base long, first_word long, last_word long, "
                            "base_labels string, labels string, score double")

@@ -127,6 +127,17 @@ def test_license_labels_and_places(spark):
     assert got[2].base_labels == "" and got[3].labels == "cc-by-nc" and got[4].base_labels == "gpl"
 
 
+def test_license_texts_found_across_line_breaks(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal\n")
+    bsd = (" * Redistribution and use in source and binary forms, with or without\n"
+           " * modification, are permitted provided that the following conditions\n * are met:\n")
+    apart = mit.replace("\n", "\n" + "other words between the lines " * 8 + "\n")
+    docs = made_up_docs(spark, [(0, "Copyright\n\n" + mit), (1, "x\n" + bsd), (2, mit + bsd), (3, apart)])
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.license_scan(docs).collect()}
+    assert got == {0: ("mit-text", 1.0), 1: ("bsd-text", 1.0), 2: ("bsd-text,mit-text", 1.0), 3: ("", 0.0)}
+
+
 def test_url_cascade_is_exact(spark):
     rng = random.Random(4)
     keys = [f"{prose(rng, 1)}.com/{i}" for i in range(3000)]
