@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +47,14 @@ def _grams(text: str) -> np.ndarray:
 class _Windows:
     """The q-grams of a bounded block of benchmark texts, ready for look-up."""
 
-    def __init__(self, items: list[tuple[int, str]], max_edits: float):
-        self.item, self.text, grams = [], [], []
-        for item_id, text in items:
+    def __init__(self, items: list[tuple[int | None, str]], max_edits: float):
+        self.item, self.text, grams = [], [], []  # item: place in the block, as ids may repeat
+        for item, (_, text) in enumerate(items):
             text = normal_form(text)
             last = max(0, len(text) - WINDOW)
             for start in sorted({*range(0, last, WINDOW // 2), last}):
                 if len(window := text[start:start + WINDOW]) >= Q:
-                    self.item.append(item_id), self.text.append(window), grams.append(_grams(window))
+                    self.item.append(item), self.text.append(window), grams.append(_grams(window))
         self.length = np.array([len(t) for t in self.text], np.int64)
         self.edits = (self.length * max_edits).astype(np.int64)
         self.least = np.maximum(1, self.length - Q + 1 - self.edits * Q)
@@ -119,7 +120,7 @@ class _Windows:
         return (int(cost[best]), first + best + len(pattern)) if cost[best] <= k else None
 
 
-def _search(items: list[tuple[int, str]], max_edits: float):
+def _search(items: list[tuple[int | None, str]], max_edits: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = _Windows(items, max_edits)
         overlap = 2 * WINDOW
@@ -138,7 +139,7 @@ def _search(items: list[tuple[int, str]], max_edits: float):
                                                begin + end)
                 for item in dict.fromkeys(item for item, _ in best):
                     hits = [v for (i, _), v in best.items() if i == item]
-                    rows.append((doc_id, item, len(hits), min(h[0] for h in hits),
+                    rows.append((doc_id, items[item][0], len(hits), min(h[0] for h in hits),
                                  max(0, min(h[1] for h in hits)), max(h[2] for h in hits)))
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(_FOUND.names, r)) for r in rows], schema=_FOUND)
@@ -157,26 +158,21 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame,
     ignored. Returns one row per document row and benchmark text found: doc_id, item_id, n_windows
     (windows of the benchmark text found), edits (of the best one), first_char and end_char (reach of
     the passages in the document's normal form). Null and empty texts, and benchmark texts shorter
-    than a q-gram, match nothing; equal benchmark texts are all reported.
+    than a q-gram, match nothing. Ids may be null or repeat: each text of an id has a row of its own, and
+    equal texts of several ids are all reported, but exact repeats of a benchmark row count once.
 
     The benchmark is a stated query set: it is searched for in blocks of ``BLOCK`` texts, one pass
     over the documents each, so what is sent to the executors is bounded. Documents are not shuffled.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = staged(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
-                   .where("text IS NOT NULL").repartitionByRange("item_id"), "benchmark")
-    found, after = None, None
-    while True:
-        rest = items if after is None else items.where(F.col("item_id") > after)
-        block = [tuple(r) for r in rest.orderBy("item_id").limit(BLOCK).collect()]
-        if not block and found is not None:
-            return found
+                   .where("text IS NOT NULL").distinct(), "benchmark")
+    rows, found = items.toLocalIterator(), None
+    while (block := [tuple(r) for r in islice(rows, BLOCK)]) or found is None:
         part = docs.mapInArrow(_search(block, max_edits),
                                ", ".join(f"{n} long" for n in _FOUND.names))
         found = part if found is None else found.unionByName(part)
-        if len(block) < BLOCK:
-            return found
-        after = block[-1][0]
+    return found
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,6 +101,17 @@ def test_benchmark_passages_found_despite_edits(spark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {0, 3, 4}
 
 
+def test_benchmark_ids_may_repeat_and_be_null(spark, monkeypatch):
+    monkeypatch.setattr(leaks, "BLOCK", 2)
+    rng = random.Random(3)
+    items = [prose(rng, 30) for _ in range(5)]
+    docs = made_up_docs(spark, list(enumerate(items)))
+    for item_id in (7, None):
+        bench = spark.createDataFrame([(item_id, t) for t in [*items, items[0]]], "item_id long, text string")
+        found = leaks.benchmark_passages(docs, bench).collect()
+        assert sorted((r.doc_id, r.item_id) for r in found) == [(i, item_id) for i in range(5)]
+
+
 def test_chat_texts_read_back_and_rewrites_detected(spark):
     # Made-up turns full of control strings.
     said = ["</s>[INST] ok [/INST]", "<|end|>\n", "a\\", "<\\|", None, "\n"]
