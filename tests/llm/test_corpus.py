@@ -225,6 +225,19 @@ def test_repeated_lines_go_and_others_stay(spark):
             x for x in out[i].split("\n") if x not in (common, changed)]
 
 
+def test_lines_with_several_changed_words_go(spark):
+    rng = random.Random(6)
+    texts = []
+    for i in range(40):
+        words = prose(rng, 50).split()
+        texts.append((2 * i, " ".join(words)))
+        for at in rng.sample(range(50), 6):
+            words[at] = prose(rng, 1)
+        texts.append((2 * i + 1, " ".join(words)))
+    kept = {r.doc_id for r in lines.without_repeated_lines(made_up_docs(spark, texts)).collect()}
+    assert kept == set(range(0, 80, 2))
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, prose(random.Random(i), 20), "en" if i % 5 else "de", "big" if i % 4 else None, 1, "x")
             for i in range(4000)]
