@@ -75,12 +75,13 @@ def effective_access(grants: DataFrame, memberships: DataFrame, securables: Data
 
     A user holds a privilege directly or through a group it belongs to; nothing is inherited from
     schema or catalog grants, and the user also needs USAGE on the table's schema and catalog.
-    Users are the members listed in ``memberships`` and every principal named in ``grants``.
+    Users are the members listed in ``memberships`` and every principal in ``grants`` that is an e-mail
+    address; other principals are groups.
     """
     held = held_grants(grants)
     members = memberships.select("user_name", "group_name").dropDuplicates()
     users = members.select("user_name").unionByName(
-        grants.select(F.col("principal").alias("user_name"))).distinct()
+        grants.where(F.contains("principal", F.lit("@"))).select(F.col("principal").alias("user_name"))).distinct()
     direct = users.join(held, users["user_name"] == held["principal"], "inner") \
         .select("user_name", "privilege", "securable_name")
     via_group = members.join(held, members["group_name"] == held["principal"], "inner") \

@@ -12,7 +12,7 @@ held AS (
     unnest(CASE WHEN privilege = 'ALL PRIVILEGES' THEN ['USAGE', 'SELECT', 'MODIFY', 'CREATE']
                 ELSE [privilege] END) AS t(p)),
 members AS (SELECT DISTINCT user_name, group_name FROM memberships),
-users AS (SELECT user_name FROM members UNION SELECT principal FROM grants),
+users AS (SELECT user_name FROM members UNION SELECT principal FROM grants WHERE principal LIKE '%@%'),
 eff AS (
   SELECT u.user_name, h.privilege, h.securable_name FROM users u JOIN held h ON u.user_name = h.principal
   UNION
