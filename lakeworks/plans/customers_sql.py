@@ -42,3 +42,21 @@ FROM merged m JOIN customer_stg t ON m.c_custkey = t.c_custkey
 WHERE ROW({', '.join('m.' + c.strip() for c in CUSTOMER_COLUMNS.split(','))})
       IS DISTINCT FROM ROW({', '.join('t.' + c.strip() for c in CUSTOMER_COLUMNS.split(','))})
 """
+
+CUSTOMER_HISTORY_SQL = """
+WITH source AS (SELECT DISTINCT c_custkey, c_name, c_address, c_nationkey, c_phone, c_acctbal, c_mktsegment,
+                       c_comment FROM customer_cdc),
+changed AS (SELECT s.c_custkey FROM customer_stg s JOIN source n USING (c_custkey)
+            WHERE (s.c_name, s.c_address, s.c_nationkey, s.c_phone, s.c_acctbal, s.c_mktsegment, s.c_comment)
+              IS DISTINCT FROM
+                  (n.c_name, n.c_address, n.c_nationkey, n.c_phone, n.c_acctbal, n.c_mktsegment, n.c_comment)),
+versions AS (
+  SELECT s.*, 0::BIGINT AS from_version, CASE WHEN c_custkey IN (FROM changed) THEN 1::BIGINT END AS to_version
+  FROM customer_stg s
+  UNION ALL
+  SELECT n.*, 1, NULL FROM source n
+  WHERE c_custkey IS NULL OR c_custkey IN (FROM changed) OR c_custkey NOT IN (SELECT c_custkey FROM customer_stg))
+SELECT v.* EXCLUDE (from_version, to_version), n_name, r_name, from_version, to_version
+FROM versions v LEFT JOIN (SELECT DISTINCT n_nationkey, n_name, n_regionkey FROM nation) ON c_nationkey = n_nationkey
+LEFT JOIN (SELECT DISTINCT r_regionkey, r_name FROM region) ON n_regionkey = r_regionkey
+"""

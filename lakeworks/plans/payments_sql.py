@@ -74,3 +74,14 @@ SELECT 'valid_total_payment' AS rule, count(*) FILTER (WHERE total_payment > 0)
        count(*) FILTER (WHERE NOT coalesce(total_payment > 0, false)) AS failed
 FROM ({DAILY_TOTALS_SQL})
 """
+
+_ONCE = '(SELECT DISTINCT ON (topic, "partition", "offset") * FROM loan_messages)'
+
+LOAN_REPAYMENTS_SQL = f"""
+WITH p AS ({PAYMENTS_SQL.replace("FROM loan_messages", "FROM " + _ONCE)}),
+paid AS (SELECT loan_id, count(*) AS payments, coalesce(sum(CAST(payment_amnt AS DOUBLE)), 0) AS total_paid,
+                max("timestamp") AS last_payment FROM p GROUP BY loan_id)
+SELECT b.loan_id, b.funded_amnt, coalesce(payments, 0) AS payments, coalesce(total_paid, 0) AS total_paid,
+       last_payment, coalesce(total_paid, 0) / nullif(b.funded_amnt, 0) AS paid_share
+FROM (SELECT DISTINCT loan_id, funded_amnt FROM loans) b LEFT JOIN paid USING (loan_id)
+"""
