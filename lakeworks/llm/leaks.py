@@ -17,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.common import rows_by_key, staged
+from lakeworks.llm.common import row_key, rows_by_key, staged
 from lakeworks.session import load
 
 Q = 8  # characters of a q-gram
 WINDOW = 80  # characters of a benchmark window; shorter texts are one window
 MAX_EDITS = 0.1  # edits per character of the window
+MIN_TEXT = 50  # characters of a benchmark text whose documents are dropped
 BLOCK = 2000  # benchmark texts searched for in one pass over the documents
 PIECE = 1 << 20  # characters of a document looked at at once
 _TABLE_BITS = 22
@@ -181,6 +182,11 @@ def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark passage, with all their columns."""
-    leaked = staged(benchmark_passages(docs, benchmark).select("doc_id").distinct(), "leaked")
-    return rows_by_key(docs, F.col("doc_id").cast("long"), leaked, "left_anti")
+    """The documents that hold no benchmark passage, with all their columns.
+
+    Benchmark texts of fewer than ``MIN_TEXT`` characters are ignored: they occur in ordinary prose. Each row is
+    judged by its own text, also where ids are null or repeat.
+    """
+    key = row_key("doc_id", "text")
+    found = benchmark_passages(docs.select(key.alias("doc_id"), "text"), benchmark.where(F.length("text") >= MIN_TEXT))
+    return rows_by_key(docs, key, staged(found.select("doc_id").distinct(), "leaked"), "left_anti")

@@ -23,14 +23,18 @@ _PIECE = 100_000  # characters given to the tokenizer at once, cut before white
 
 
 def _pieces(text: str) -> Iterator[str]:
-    """Parts of a long text that are cut between a word and the single space before the next one."""
+    """Parts of a long text that are cut between a word and the single space before the next one.
+
+    Where no such place follows soon, as in a very long run of spaces, the text is cut anyway; each such cut
+    can add a token."""
     start = 0
     while len(text) - start > _PIECE:
-        cut = text.find(" ", start + _PIECE)
+        limit = start + 2 * _PIECE
+        cut = text.find(" ", start + _PIECE, limit)
         while cut > 0 and not (text[cut - 1].isalpha() and text[cut + 1:cut + 2].isalpha()):
-            cut = text.find(" ", cut + 1)
+            cut = text.find(" ", cut + 1, limit)
         if cut < 0:
-            break
+            cut = limit
         yield text[start:cut]
         start = cut
     yield text[start:]

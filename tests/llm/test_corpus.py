@@ -189,6 +189,44 @@ def test_token_pieces_join_to_the_text():
     assert len(pieces) > 1 and "".join(pieces) == text
 
 
+def test_long_blanks_are_cut():
+    for text in (" " * 1_000_000, "a" * 500_000 + " b", "\n" * 300_000 + prose(random.Random(1), 40_000)):
+        pieces = list(rollups._pieces(text))
+        assert "".join(pieces) == text and max(map(len, pieces)) <= 200_000
+
+
+def test_rows_with_odd_ids_are_judged_by_their_own_text(spark):
+    rng = random.Random(12)
+    item, clean = prose(rng, 40), "thank you for reading " + prose(rng, 60)
+    bench = spark.createDataFrame([(1, item), (2, "thank you for reading")], "item_id long, text string")
+    docs = made_up_docs(spark, [(None, item), (None, clean), (3, clean), (3, item), (4, item)])
+    kept = sorted((str(r.doc_id), r.text) for r in leaks.without_leaks(docs, bench).collect())
+    assert kept == [("3", clean), ("None", clean)]
+
+
+def test_one_of_repeated_rows_stays(spark):
+    text = prose(random.Random(13), 30)
+    docs = made_up_docs(spark, [(1, text), (1, text), (2, text), (3, None), (3, None), (4, text + " x y z" * 30)])
+    kept = sorted(r.doc_id for r in minhash.without_near_duplicates(docs).collect())
+    assert kept == [1, 3, 3, 4]
+
+
+def test_lines_without_spaces_and_long_lines_go(spark):
+    rng = random.Random(14)
+    # Made-up lines: Chinese characters in random order, and one line far too long to align.
+    chinese = ["".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(30)) for _ in range(2)]
+    long_line = prose(rng, 3000)
+    docs = made_up_docs(spark, [(0, chinese[0]), (1, chinese[0][:-1] + "x"), (2, chinese[1]), (3, long_line),
+                                (4, "an insertion at its start " + long_line), (5, prose(rng, 3000))])
+    assert {r.doc_id for r in lines.without_repeated_lines(docs).collect()} == {0, 2, 3, 5}
+
+
+def test_mixing_stage_keeps_columns_of_the_same_name(spark):
+    docs = made_up_docs(spark, [(i, "five words in every text") for i in range(20)]).withColumnRenamed("row", "topic")
+    mixed = corpus_pipeline.draw_mix(spark, docs, "")
+    assert mixed.columns == [*docs.columns, "probability", "reached"] and mixed.first().topic == "x"
+
+
 def test_severity_orders_grades_and_finds_held_out_documents(spark):
     rng = random.Random(8)
     marks = ["awfula", "awfulb", "awfulc", "awfuld"]  # made-up toxic words
