@@ -10,16 +10,24 @@ from pyspark.sql import functions as F
 
 from lakeworks.session import new_run_dir
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared work folder and read it back.
 
     This cuts the lineage, survives lost executors, and gives the planner true sizes, so small
-    tables are broadcast and large ones are not.
+    tables are broadcast and large ones are not. The shuffle files behind it are dropped at once, not when
+    the driver next collects garbage.
     """
     spark = df.sparkSession
     path = f"{new_run_dir(spark, name)}/table"
-    df.write.parquet(path, compression="zstd")
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path, compression="zstd")
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
