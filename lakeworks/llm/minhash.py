@@ -22,7 +22,8 @@ from lakeworks.llm.common import linked_groups, row_key, rows_by_key, smallest_r
 from lakeworks.session import load
 
 BANDS, ROWS = 32, 5  # two documents of similarity 0.8 share no band with probability 3e-6
-BLOCK_SHINGLES = 400_000  # shingles of one side of a block comparison, on average
+# One side of a block comparison holds at most so many shingles and documents, on average.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 400_000, 2000
 COLUMNS = 8192  # shingles counted at once there
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -183,7 +184,7 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
                        >= F.lit(percent).cast("long") * (F.col("both") - F.col("n"))))
 
     def compare(apart: DataFrame, entries: DataFrame) -> DataFrame:
-        sized = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int")
+        sized = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).cast("int")
         counted = classes.select("id", "n_shingles")
         cuts = (apart.join(counted, "id").groupBy("bucket").agg(sized.alias("left_blocks"))
                 .join(entries.join(counted, "id").groupBy("bucket").agg(sized.alias("right_blocks")),

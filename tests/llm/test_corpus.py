@@ -57,6 +57,15 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert got[None].component_id == 5 and not got[None].kept
 
 
+def test_chains_join_up_across_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_DOCUMENTS", 3)
+    words = prose(random.Random(21), 300).split()
+    # Each made-up text shares enough with its neighbours only.
+    docs = made_up_docs(spark, [(i, " ".join(words[3 * i:3 * i + 60])) for i in range(60)] + [(99, prose(random.Random(22), 60))])
+    groups = {r.doc_id: r.component_id for r in minhash.near_duplicates(docs).collect()}
+    assert groups == {i: 0 for i in range(60)} | {99: 99}
+
+
 def test_sketch_agreement_follows_similarity():
     rng = np.random.default_rng(3)
     for size in (1, 5, 300, 5000):
