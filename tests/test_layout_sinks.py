@@ -154,6 +154,11 @@ def test_exports_match_reference_sql(spark, request, where):
                        layout_sql.DAILY_ORDER_SNAPSHOTS_SQL, tables)
 
 
+def test_daily_snapshots_are_stored_compressed(spark, sf001):
+    for snapshots in (layout.daily_line_snapshots, layout.daily_order_snapshots):
+        assert all(path.endswith(".json.gz") for path in snapshots(spark, sf001, "2022-01-01", "2022-01-03").inputFiles())
+
+
 def test_line_snapshots_lie_in_one_folder_per_day(spark, sf001):
     from lakeworks.plans import layout
 
