@@ -18,21 +18,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.common import linked_groups, row_key, rows_by_key, smallest_reachable, staged
+from lakeworks.llm.common import GOLDEN, linked_groups, mix, row_key, rows_by_key, smallest_reachable, staged
 from lakeworks.session import load
 
 BANDS, ROWS = 32, 5  # two documents of similarity 0.8 share no band with probability 3e-6
 # One side of a block comparison holds at most so many shingles and documents, on average.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 400_000, 2000
 COLUMNS = 8192  # shingles counted at once there
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    """A 64-bit finaliser: every input bit changes about half of the output bits."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
 
 
 def shingle_set(text: str | None, words_per_shingle: int) -> np.ndarray:
@@ -48,7 +40,7 @@ def shingle_set(text: str | None, words_per_shingle: int) -> np.ndarray:
     n = len(words) - words_per_shingle + 1
     out = np.zeros(n, np.uint64)
     for i in range(words_per_shingle):
-        out = _mix(out * _GOLDEN + hashes[i:i + n])
+        out = mix(out * GOLDEN + hashes[i:i + n])
     return np.unique(out)
 
 
@@ -60,10 +52,10 @@ def similarity_sketch(items: np.ndarray, slots: int) -> np.ndarray:
     at_once = max(1, 4 * slots // len(items))
     for start in range(0, 2 * slots, at_once):
         rounds = np.arange(start, min(start + at_once, 2 * slots), dtype=np.uint64)
-        hashed = _mix(items[None, :] + (rounds[:, None] + np.uint64(1)) * _GOLDEN)
+        hashed = mix(items[None, :] + (rounds[:, None] + np.uint64(1)) * GOLDEN)
         slot = np.where(rounds[:, None] < slots, (hashed >> np.uint64(40)) % np.uint64(slots),
                         rounds[:, None] - np.uint64(slots) * (rounds[:, None] >= slots))
-        value = (rounds[:, None] << np.uint64(50)) | (_mix(hashed) >> np.uint64(14))
+        value = (rounds[:, None] << np.uint64(50)) | (mix(hashed) >> np.uint64(14))
         np.minimum.at(sketch, slot.astype(np.int64).ravel(), value.ravel())
         if sketch.max() < np.iinfo(np.uint64).max:
             break
@@ -74,7 +66,7 @@ def band_keys(sketch: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit key per band of consecutive slots."""
     keys = np.arange(1, bands + 1, dtype=np.uint64)
     for column in sketch.reshape(bands, -1).T:
-        keys = _mix(keys * _GOLDEN + column)
+        keys = mix(keys * GOLDEN + column)
     return keys
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakeworks.llm import chat, leaks, licenses, lines, minhash, mixing, rollups, severity, urls, vectors
+from lakeworks.session import work_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string"
 
@@ -285,6 +287,13 @@ def test_lines_with_several_changed_words_go(spark):
     assert kept == set(range(0, 80, 2))
 
 
+def test_only_the_result_of_line_comparison_stays_on_disk(spark, texts):
+    root = work_root(spark)
+    before = set(os.listdir(root))
+    lines.without_repeated_lines(made_up_docs(spark, texts)).count()
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before] == ["repeated_lines"]
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, prose(random.Random(i), 20), "en" if i % 5 else "de", "big" if i % 4 else None, 1, "x")
             for i in range(4000)]
