@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.llm.common import GOLDEN, linked_groups, mix, row_key, rows_by_key, smallest_reachable, staged
+from lakeworks.llm.common import GOLDEN, linked_groups, mix, row_key, rows_by_key, smallest_reachable, staged, staged_alone
 from lakeworks.session import load
 
 BANDS, ROWS = 32, 5  # two documents of similarity 0.8 share no band with probability 3e-6
@@ -218,7 +218,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     one with the smallest doc_id. Documents without text all stay, as they are copies of nothing.
     Documents without an id stay unless their group has a member with one. Of rows that are equal in doc_id
     and text one stays."""
-    keep = staged(near_duplicates(docs).where("kept").select("doc_id"), "kept")
+    keep = staged_alone(docs.sparkSession, lambda: near_duplicates(docs).where("kept").select("doc_id"), "kept")
     kept, key = rows_by_key(docs, F.col("doc_id").cast("long"), keep, "left_semi"), row_key("doc_id", "text")
     repeated = staged(docs.where(r"text RLIKE '[^\\x20\\x09-\\x0D]'").groupBy(key.alias("key")).count()
                       .where("count > 1").select("key"), "repeated_rows")
