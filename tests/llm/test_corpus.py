@@ -287,6 +287,27 @@ def test_lines_with_several_changed_words_go(spark):
     assert kept == set(range(0, 80, 2))
 
 
+def test_long_lines_are_compared_by_edit_similarity(spark):
+    rng = random.Random(15)
+    words = prose(rng, 600).split()
+    swapped = words[300:] + words[:300]  # the same words, but far apart in edits
+    edited = ["x" + w if i % 9 == 0 else w for i, w in enumerate(words)]
+    docs = made_up_docs(spark, [(i, " ".join(w)) for i, w in enumerate((words, swapped, edited))])
+    assert {r.doc_id for r in lines.without_repeated_lines(docs).collect()} == {0, 1}
+
+
+def test_edit_distance_matches_the_plain_table():
+    rng = random.Random(16)
+    for _ in range(300):
+        x, y = ("".join(rng.choice("abcé") for _ in range(rng.randint(1, 20))) for _ in range(2))
+        row = list(range(len(y) + 1))
+        for i, a in enumerate(x, 1):
+            above, row = row, [i]
+            for j, b in enumerate(y, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
+        assert lines.edit_distance(x, y) == row[-1]
+
+
 def test_only_the_result_of_line_comparison_stays_on_disk(spark, texts):
     root = work_root(spark)
     before = set(os.listdir(root))
