@@ -19,6 +19,7 @@ USAGE = "USAGE"
 ALL_PRIVILEGES = "ALL PRIVILEGES"
 # Every privilege that ALL PRIVILEGES stands for.
 PRIVILEGES = ("USAGE", "SELECT", "MODIFY", "CREATE")
+SPREAD = 32  # parts into which the tables of each kind of user are dealt
 
 
 def reader_groups(memberships: DataFrame, reader: str) -> list[str]:
@@ -77,28 +78,48 @@ def effective_access(grants: DataFrame, memberships: DataFrame, securables: Data
     schema or catalog grants, and the user also needs USAGE on the table's schema and catalog.
     Users are the members listed in ``memberships`` and every principal in ``grants`` that is an e-mail
     address; other principals are groups.
+
+    Users with the same groups and the same usable schemas can do the same through their groups. That is
+    worked out once for all of them, so only the result itself lists tables for each user.
     """
-    held = held_grants(grants)
+    held = held_grants(grants).distinct()
     members = memberships.select("user_name", "group_name").dropDuplicates()
     users = members.select("user_name").unionByName(
         grants.where(F.contains("principal", F.lit("@"))).select(F.col("principal").alias("user_name"))).distinct()
-    direct = users.join(held, users["user_name"] == held["principal"], "inner") \
-        .select("user_name", "privilege", "securable_name")
-    via_group = members.join(held, members["group_name"] == held["principal"], "inner") \
-        .select("user_name", "privilege", "securable_name")
-    # Duplicates (a privilege held both directly and through a group) are harmless here: the
-    # USAGE checks are semi-joins and the result is made distinct once at the end.
-    eff = direct.unionByName(via_group)
-
+    principals = members.withColumnRenamed("group_name", "principal").unionByName(
+        users.withColumn("principal", F.col("user_name")))
     tables = securables.where(F.col("securable_type").isin("TABLE", "VIEW")).select(
         F.col("full_name").alias("table_name"),
-        F.concat("catalog_name", F.lit("."), "schema_name").alias("schema_full"), "catalog_name")
-    on_tables = eff.where(F.col("privilege").isin(*TABLE_PRIVILEGES)).join(
-        tables, eff["securable_name"] == tables["table_name"], "inner")
-    usage = eff.where(F.col("privilege") == USAGE).select(
-        F.col("user_name").alias("u_user"), F.col("securable_name").alias("u_obj"))
-    schema_ok = on_tables.join(usage, (F.col("user_name") == F.col("u_user"))
-                               & (F.col("schema_full") == F.col("u_obj")), "left_semi")
-    both_ok = schema_ok.join(usage, (F.col("user_name") == F.col("u_user"))
-                             & (F.col("catalog_name") == F.col("u_obj")), "left_semi")
-    return both_ok.select("user_name", "table_name", "privilege").dropDuplicates()
+        F.concat("catalog_name", F.lit("."), "schema_name").alias("schema_full"), "catalog_name").distinct()
+    on_tables = held.where(F.col("privilege").isin(*TABLE_PRIVILEGES)).join(
+        tables, held["securable_name"] == tables["table_name"]).select(
+        "principal", "privilege", "table_name", F.struct("schema_full", "catalog_name").alias("place"))
+
+    # ALL PRIVILEGES on tables includes USAGE, which counts on schemas and catalogs only.
+    places = tables.select("schema_full", "catalog_name").distinct()
+    needed = places.select(F.explode(F.array("schema_full", "catalog_name")).alias("securable_name")).distinct()
+    usage = (held.where(F.col("privilege") == USAGE).join(needed, "securable_name", "left_semi")
+             .join(principals, "principal").select("user_name", "securable_name").distinct())
+    usable = (places.join(usage.withColumnRenamed("securable_name", "schema_full"), "schema_full")
+              .join(usage.withColumnRenamed("securable_name", "catalog_name"), ["user_name", "catalog_name"], "left_semi")
+              .select("user_name", F.struct("schema_full", "catalog_name").alias("place")))
+
+    able = (usable.groupBy("user_name").agg(F.sort_array(F.collect_set("place")).alias("places"))
+            .join(members.groupBy("user_name").agg(F.sort_array(F.collect_set("group_name")).alias("groups")),
+                  "user_name", "left").withColumn("groups", F.coalesce("groups", F.array().cast("array<string>"))))
+    kinds = able.groupBy("groups", "places").agg(F.min("user_name").alias("first_user"))
+    kind_of = able.join(kinds, ["groups", "places"]).select("user_name", "first_user")
+    by_group = (kinds.select("first_user", "places", F.explode("groups").alias("principal")).join(on_tables, "principal")
+                .where(F.array_contains("places", F.col("place")))
+                .select("first_user", "table_name", "privilege").distinct())
+
+    # Few rows on both sides can give very many, so the work is dealt out by number, not by size.
+    n = max(SPREAD, 4 * grants.sparkSession.sparkContext.defaultParallelism)
+    dealt = (kind_of.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+             .repartition(n, "first_user", "part"))
+    through_groups = dealt.join(by_group.withColumn("part", F.pmod(F.hash("table_name"), F.lit(SPREAD))),
+                                ["first_user", "part"]).select("user_name", "table_name", "privilege")
+    direct = (on_tables.withColumnRenamed("principal", "user_name").join(usable, ["user_name", "place"], "left_semi")
+              .join(kind_of, "user_name").join(by_group, ["first_user", "table_name", "privilege"], "left_anti")
+              .select("user_name", "table_name", "privilege").distinct())
+    return through_groups.unionByName(direct)

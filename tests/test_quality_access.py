@@ -67,3 +67,20 @@ def test_usage_needed_on_schema_and_catalog(spark):
 def test_effective_access_matches_sql(spark, request, where):
     tables = request.getfixturevalue(where)
     assert_matches_sql(access.table_access(spark, tables), access_sql.EFFECTIVE_ACCESS_SQL, tables)
+
+
+def test_access_through_groups_is_listed_once_and_not_compared_for_each_user(spark):
+    # Made-up users: all are in two groups that may read the same tables, and some also hold a table themselves.
+    at = dt.datetime(2024, 1, 1)
+    rights = [(g, "USAGE", at, "GRANT", place) for g in ("g1", "g2") for place in ("c", "c.s")]
+    rights += [(g, "SELECT", at, "GRANT", f"c.s.t{i}") for g in ("g1", "g2") for i in range(5)]
+    rights += [("u0@x", "SELECT", at, "GRANT", "c.s.t1"), ("u1@x", "MODIFY", at, "GRANT", "c.s.t1")]
+    grants = spark.createDataFrame(rights, "principal string, privilege string, action_ts timestamp, action string, securable_name string")
+    members = spark.createDataFrame([(f"u{i}@x", g) for i in range(6) for g in ("g1", "g2")], "user_name string, group_name string")
+    objects = spark.createDataFrame([(f"c.s.t{i}", "TABLE", "c", "s") for i in range(5)],
+                                    "full_name string, securable_type string, catalog_name string, schema_name string")
+    found = gov.effective_access(grants, members, objects)
+    assert_same_rows(spark_rows(found), [(f"u{i}@x", f"c.s.t{t}", "SELECT") for i in range(6) for t in range(5)]
+                     + [("u1@x", "c.s.t1", "MODIFY")])
+    # The full list, of users times tables, is not shuffled again to drop repeats.
+    assert found._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
