@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -296,6 +297,22 @@ def test_long_lines_are_compared_by_edit_similarity(spark):
     assert {r.doc_id for r in lines.without_repeated_lines(docs).collect()} == {0, 1}
 
 
+def test_lines_with_exchanged_words_are_told_apart(spark):
+    # Made-up words in pairs that a short hash takes for one word.
+    word = F.translate(F.lpad(F.hex(F.xxhash64("id")), 16, "0"), "0123456789ABCDEF", "abcdefghijklmnop")
+    words = spark.range(8000).select(F.substring(word, 1, 9).alias("word"))
+    alike = words.groupBy(F.pmod(F.hash("word"), F.lit(0xD000)).alias("code")).agg(F.sort_array(F.collect_list("word")).alias("w"))
+    pairs = [r.w[:2] for r in alike.where("size(w) > 1").orderBy("code").limit(60).collect()]
+    rng = random.Random(17)
+    texts = [" ".join(a for a, _ in pairs)]
+    for _ in range(8):
+        exchanged = set(rng.sample(range(60), 17))
+        texts.append(" ".join(b if i in exchanged else a for i, (a, b) in enumerate(pairs)))
+    assert all(lines.edit_distance(x, y) > 0.2 * len(x) for x, y in combinations(texts, 2))
+    docs = made_up_docs(spark, [*enumerate(texts), (9, texts[0] + " x")])
+    assert {r.doc_id for r in lines.without_repeated_lines(docs).collect()} == set(range(9))
+
+
 def test_edit_distance_matches_the_plain_table():
     rng = random.Random(16)
     for _ in range(300):
