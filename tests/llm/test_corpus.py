@@ -313,6 +313,16 @@ def test_lines_with_exchanged_words_are_told_apart(spark):
     assert {r.doc_id for r in lines.without_repeated_lines(docs).collect()} == set(range(9))
 
 
+def test_lines_exactly_at_the_similarity_limit_are_similar(spark):
+    pairs = []
+    for n in (5, 10, 24, 25, 60, 105, 1000, 2000, 2005, 3000):
+        budget = n // 5
+        pairs += [(n, True, "a" * n, "a" * (n - budget) + "b" * budget),
+                  (n, False, "a" * n, "a" * (n - budget - 1) + "b" * (budget + 1))]
+    found = lines.similar(spark.createDataFrame(pairs, "n long, near boolean, x string, y string"))
+    assert sorted((r.n, r.near) for r in found.collect()) == sorted((n, near) for n, near, *_ in pairs if near)
+
+
 def test_edit_distance_matches_the_plain_table():
     rng = random.Random(16)
     for _ in range(300):
