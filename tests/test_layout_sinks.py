@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -161,6 +162,21 @@ def test_daily_snapshots_are_stored_compressed(spark, sf001):
         assert all(path.endswith(".json.gz") for path in snapshots(spark, sf001, "2022-01-01", "2022-01-03").inputFiles())
 
 
+def test_order_snapshots_keep_rows_alike_together(spark):
+    from lakeworks.plans import layout
+
+    tables = new_run_dir(spark, "test-snapshots")
+    (spark.range(200).selectExpr("id AS o_orderkey", "id % 7 AS o_custkey", "substr('FOP', int(id % 3) + 1, 1) AS o_orderstatus",
+                                 "id / 4 AS o_totalprice", "date'2021-05-01' AS o_orderdate",
+                                 "IF(id % 5 = 0, NULL, string(id % 5)) AS o_orderpriority")
+     .coalesce(1).write.parquet(f"{tables}/orders.parquet"))
+    files = layout.daily_order_snapshots(spark, tables, "2022-01-01", "2022-01-03").inputFiles()
+    assert len(files) == 2
+    for path in files:
+        rows = [tuple(r) for r in spark.read.json(path).select("o_orderpriority", "o_orderstatus").collect()]
+        assert len(rows) == 200 and len(list(groupby(rows))) == len(set(rows)) == 15
+
+
 def test_line_snapshots_lie_in_one_folder_per_day(spark, sf001):
     from lakeworks.plans import layout
 
